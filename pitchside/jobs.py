@@ -16,13 +16,24 @@ from pitchside.operators import network_log as nl
 from pitchside.operators import responses as rs
 from pitchside.plans import reports
 from pitchside.plans.replay import Replay, list_stored_documents as _listed
-from pitchside.sources.inputs import Inputs
+from pitchside.plans.ingest import incremental_ingest as _ingest
+from pitchside.session import scratch_path
+from pitchside.sources import documents as docs
+from pitchside.sources import tables
+from pitchside.sources.inputs import Inputs, read_table, table_source
+from pitchside.streaming import jobs as st
+
+CAPTURE_COLUMNS = ["capture_id", "run_id", "attempt", "step", "visited_url", "captured_at"]
 
 
 def _replay(spark: SparkSession, root: str) -> Replay:
     return Replay(Inputs.load(spark, root))
 
 
+def _capture_rows(spark: SparkSession, root: str) -> DataFrame:
+    return Inputs.load(spark, root).captures.select(*CAPTURE_COLUMNS)
+
+
 # ---- captured traffic --------------------------------------------------------
 
 def flatten_network_log(spark: SparkSession, root: str) -> DataFrame:
@@ -235,10 +246,6 @@ def scrape_runs_audit(spark: SparkSession, root: str) -> DataFrame:
     return reports.scrape_runs_audit(_replay(spark, root))
 
 
-def write_match_documents_result(spark: SparkSession, root: str) -> DataFrame:
-    return reports.final_documents(_replay(spark, root))
-
-
 def document_index(spark: SparkSession, root: str) -> DataFrame:
     return reports.document_index(_replay(spark, root))
 
@@ -265,3 +272,91 @@ def approx_distinct_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_body_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_body_size_quantiles(_replay(spark, root))
+
+
+# ---- stored tables and documents -----------------------------------------------
+
+def _capture_schema(spark: SparkSession, root: str):
+    return _capture_rows(spark, root).drop("run_id").schema
+
+
+def scan_run_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Captures stored as a run-partitioned table, read back with run_id as text."""
+    store = scratch_path(spark, "stored")
+    tables.write_run_partition(_capture_rows(spark, root), store, "captures")
+    return tables.scan_run_partitions(spark, store, "captures", _capture_schema(spark, root)) \
+        .select(*CAPTURE_COLUMNS)
+
+
+def write_run_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Captures written per run, the first run written again and an empty run, read back.
+
+    All runs go out in one partitioned write (each run replaces only its own
+    partition); the first run by earliest capture is then written again, and
+    an empty frame under its own run id writes nothing.
+    """
+    store = scratch_path(spark, "stored")
+    rows = _capture_rows(spark, root)
+    tables.write_run_partition(rows, store, "captures")
+    first = rows.groupBy("run_id").agg(F.min("captured_at").alias("t")).orderBy("t", "run_id").first()
+    if first is not None:
+        tables.write_run_partition(rows.where(F.col("run_id") == first.run_id), store, "captures")
+    tables.write_run_partition(rows.limit(0), store, "captures", run_id="empty-run")
+    return tables.scan_run_partitions(spark, store, "captures", _capture_schema(spark, root)) \
+        .select(*CAPTURE_COLUMNS)
+
+
+def sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tournaments looked up by bound name through SQL over the registered views."""
+    from pitchside.plans.ingest import STORED_SCHEMAS
+    tournaments = Inputs.load(spark, root).tournaments
+    store = tables.StoredTables(spark, scratch_path(spark, "stored"), STORED_SCHEMAS,
+                                extra={"tournaments": tournaments})
+    names = tables.bound_values(tournaments, "tournament_name")
+    return store.read_sql(
+        "SELECT tournament_name, tournament_url FROM tournaments "
+        "WHERE array_contains(:names, tournament_name)",
+        args={"names": F.array(*[F.lit(n) for n in names])},
+    )
+
+
+def write_match_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's final documents written as files, then read back from the folder."""
+    final = reports.final_documents(_replay(spark, root))
+    folder = scratch_path(spark, "documents")
+    docs.write_match_documents(final, folder)
+    written = docs.list_document_files(spark, folder, with_content=True).select("match_path", "document")
+    return written.join(final.select("match_path", "run_id", "created_ts"), "match_path", "left") \
+        .select("match_path", "document", "run_id", "created_ts")
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """All runs replayed and stored; rows per stored table and run."""
+    return _ingest(_replay(spark, root), scratch_path(spark, "ingest"))
+
+
+# ---- streaming -------------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return st.stream_of(spark, table_source(root, name), read_table(spark, root, name).schema)
+
+
+def stream_flatten_network_log(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "flattened_log")
+    st.flatten_log_stream(_stream(spark, root, "network_log"), out, out + "_checkpoint")
+    return st.flattened_log(spark, out)
+
+
+def stream_response_counts(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "response_counts")
+    st.response_counts_stream(_stream(spark, root, "network_log"), Inputs.load(spark, root).captures,
+                              out, out + "_checkpoint")
+    return st.response_counts(spark, out)
+
+
+def stream_live_page_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "live_outcomes")
+    inputs = st.live_outcome_inputs(_stream(spark, root, "captures"), _stream(spark, root, "network_log"),
+                                    _stream(spark, root, "response_bodies"))
+    st.live_outcomes_stream(inputs, out, out + "_checkpoint")
+    return st.live_outcomes(spark, out)

@@ -48,6 +48,15 @@ def dedupe_month_feeds(month_keys: DataFrame, capture_runs: DataFrame) -> DataFr
     )
 
 
+def feed_matches(body):
+    """Elements of ``tournaments[0].matches`` of a feed body, each as JSON text.
+
+    Later tournaments are ignored; an empty list, a missing list or a body that
+    is not JSON gives null.
+    """
+    return F.get(F.from_json(body, FEED_SHAPE)["tournaments"], 0)["matches"]
+
+
 def _element_kind(var_type):
     return (
         F.when(var_type == "VOID", "null")
@@ -73,13 +82,13 @@ def json_type(value_variant, value_text):
 def explode_fixtures(feeds: DataFrame) -> DataFrame:
     """One row per element of ``tournaments[0].matches`` of each chosen feed body.
 
-    ``feeds`` holds (capture_id, date, season_id, body). Later tournaments, an
-    empty list or an unparseable body give no rows. ``id`` is the element's
+    ``feeds`` holds (capture_id, date, season_id, matches) with ``matches`` as
+    made by :func:`feed_matches`. Later tournaments, an empty list or an
+    unparseable body give no rows. ``id`` is the element's
     numeric id when integral, else null; ``fixture`` is the element's JSON.
     """
-    matches = F.get(F.from_json("body", FEED_SHAPE)["tournaments"], 0)["matches"]
     rows = feeds.select("capture_id", "date", "season_id",
-                        F.posexplode(matches).alias("pos", "fixture"))
+                        F.posexplode("matches").alias("pos", "fixture"))
     id_text = F.from_json("fixture", "map<string,string>")["id"]
     id_var = F.try_variant_get(F.try_parse_json("fixture"), "$.id", "variant")
     id_num = id_text.try_cast("decimal(38,6)")

@@ -8,7 +8,7 @@ patched names, and a cut-off payload fails only its own match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import digits_id
@@ -21,32 +21,45 @@ WHITESPACE = r"(?U)\s+"
 LENIENT_JSON = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true"}
 
 
+def marker_script(body: Column) -> Column:
+    """Content of the first ``<script>`` holding the payload assignment, or null."""
+    scripts = F.regexp_extract_all(body, F.lit(SCRIPT), 1)
+    return F.get(F.filter(scripts, lambda s: s.contains(MARKER)), 0)
+
+
+def payload_of(script: Column) -> Column:
+    """Text after the assignment's '=', trimmed and without a trailing ';'."""
+    return F.when(script.isNotNull(),
+                  F.regexp_replace(F.regexp_extract(script, AFTER_ASSIGNMENT, 1), TRAILING, ""))
+
+
+def lenient_document(payload: Column) -> Column:
+    """The payload read as a lenient JSON object literal (variant), null when unreadable.
+
+    Whitespace runs, Unicode spaces and those inside strings included, become
+    one space first.
+    """
+    return F.from_json(F.regexp_replace(payload, WHITESPACE, " "), "variant", LENIENT_JSON)
+
+
 def extract_embedded_script(pages: DataFrame) -> DataFrame:
     """Payload of the first script holding the match assignment, per live page.
 
-    ``pages`` holds (capture_id, url, body). ``payload`` is the text after the
-    assignment's '=', trimmed and without its trailing ';'. No such script
-    gives reason ``no_script``.
+    ``pages`` holds (capture_id, url, body). No such script gives reason
+    ``no_script``.
     """
-    scripts = F.regexp_extract_all("body", F.lit(SCRIPT), 1)
-    script = F.get(F.filter(scripts, lambda s: s.contains(MARKER)), 0)
-    payload = F.regexp_replace(F.regexp_extract("_script", AFTER_ASSIGNMENT, 1), TRAILING, "")
     return (
-        pages.select("capture_id", "url", script.alias("_script"))
+        pages.select("capture_id", "url", marker_script(F.col("body")).alias("_script"))
         .select("capture_id", "url", digits_id(F.col("url")).alias("match_id"),
-                F.when(F.col("_script").isNotNull(), payload).alias("payload"),
+                payload_of(F.col("_script")).alias("payload"),
                 F.when(F.col("_script").isNull(), F.lit("no_script")).alias("reason"))
     )
 
 
 def parse_embedded_json(scripts: DataFrame) -> DataFrame:
-    """Match document (JSON text) from each extracted payload.
-
-    Whitespace runs, Unicode spaces and those inside strings included, become
-    one space before parsing. A payload that does not parse gives ``bad_json``.
-    """
-    doc = F.from_json(F.regexp_replace("payload", WHITESPACE, " "), "variant", LENIENT_JSON)
-    parsed = scripts.where(F.col("payload").isNotNull()).select("capture_id", "url", doc.alias("_doc"))
+    """Match document (JSON text) from each extracted payload; ``bad_json`` when unreadable."""
+    parsed = scripts.where(F.col("payload").isNotNull()).select(
+        "capture_id", "url", lenient_document(F.col("payload")).alias("_doc"))
     return parsed.select(
         "capture_id", "url",
         F.to_json("_doc").alias("document"),
@@ -55,18 +68,6 @@ def parse_embedded_json(scripts: DataFrame) -> DataFrame:
     )
 
 
-def live_page_documents(live_pages: DataFrame) -> DataFrame:
-    """Script extraction and parsing in one pass: (capture_id, url, document, reason)."""
-    scripts = extract_embedded_script(live_pages)
-    doc = F.from_json(F.regexp_replace("payload", WHITESPACE, " "), "variant", LENIENT_JSON)
-    return (
-        scripts.withColumn("_doc", F.when(F.col("payload").isNotNull(), doc))
-        .select("capture_id", "url",
-                F.to_json("_doc").alias("document"),
-                F.coalesce("reason", F.when(F.col("_doc").isNull(), F.lit("bad_json"))).alias("reason"))
-    )
-
-
 def live_page_outcomes(visits: DataFrame, live_urls: DataFrame, documents: DataFrame) -> DataFrame:
     """Per match visit, the live page that counts and why it is unusable, if it is.
 

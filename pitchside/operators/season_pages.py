@@ -7,7 +7,7 @@ entities are not decoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # First <select> whose id attribute is "seasons" (double-, single- or unquoted).
@@ -22,19 +22,27 @@ EDGE_SPACE = r"(?U)^\s+|\s+$"
 MIN_START_YEAR = 2013
 
 
-def has_seasons_dropdown(body):
+def has_seasons_dropdown(body: Column) -> Column:
     return body.rlike(SEASONS_SELECT)
 
 
+def dropdown_options(body: Column) -> Column:
+    """The raw ``<option ...>text`` pieces of the first seasons dropdown, in page order."""
+    return F.when(has_seasons_dropdown(body),
+                  F.regexp_extract_all(F.regexp_extract(body, SEASONS_SELECT, 1), F.lit(OPTION), 0))
+
+
 def extract_season_options(pages: DataFrame) -> DataFrame:
     """One row per <option> of the first seasons dropdown of each season page.
 
-    ``pages`` holds (capture_id, body). Pages without the dropdown give no rows.
+    ``pages`` holds (capture_id, options) as made by :func:`dropdown_options`;
+    pages without the dropdown (null options) give no rows. ``value`` is the
+    value attribute as written and ``label`` the text with its edge whitespace
+    removed.
     """
-    options = F.regexp_extract_all(F.regexp_extract("body", SEASONS_SELECT, 1), F.lit(OPTION), 0)
     return (
-        pages.where(has_seasons_dropdown(F.col("body")))
-        .select("capture_id", F.posexplode(options).alias("pos", "_opt"))
+        pages.where(F.col("options").isNotNull())
+        .select("capture_id", F.posexplode("options").alias("pos", "_opt"))
         .select(
             "capture_id", F.col("pos").cast("int").alias("pos"),
             F.coalesce(

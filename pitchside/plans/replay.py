@@ -22,9 +22,11 @@ from pitchside.functions.columns import (
 from pitchside.operators import fixture_feeds as ff
 from pitchside.operators import live_pages as lp
 from pitchside.operators import network_log as nl
+from pitchside.operators import pages as pg
 from pitchside.operators import responses as rs
 from pitchside.operators import season_pages as sp
 from pitchside.operators.history import first_key, valid_at, with_validity
+from pitchside.session import materialize
 from pitchside.sources.inputs import Inputs
 
 WORKLIST_COLUMNS = ["match_id", "match_path", "match_url", "date", "season_id"]
@@ -106,7 +108,7 @@ class Replay:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return resolve_runs(self.inputs.run_requests, self.inputs.tournaments)
+        return materialize(resolve_runs(self.inputs.run_requests, self.inputs.tournaments), "runs")
 
     @cached_property
     def capture_runs(self) -> DataFrame:
@@ -130,7 +132,8 @@ class Replay:
 
     @cached_property
     def targets(self) -> DataFrame:
-        return rs.target_responses(self.inputs.network_log, self.inputs.captures, self.site_root)
+        return materialize(
+            rs.target_responses(self.inputs.network_log, self.inputs.captures, self.site_root), "targets")
 
     def target_urls(self, kind: str) -> DataFrame:
         return rs.filter_target_urls(self.targets, kind)
@@ -144,13 +147,22 @@ class Replay:
         return rs.first_response(self.selected, self.inputs.response_bodies)
 
     def pages(self, kind: str) -> DataFrame:
+        """Winning responses of one kind, with their raw body."""
         return self.first_responses.where(F.col("kind") == kind)
 
+    @cached_property
+    def parsed_pages(self) -> DataFrame:
+        """Every winning page reduced to its extracted parts; bodies are read once here."""
+        return materialize(pg.parse_pages(self.first_responses), "parsed_pages")
+
+    def parsed(self, kind: str) -> DataFrame:
+        return self.parsed_pages.where(F.col("kind") == kind)
+
     # ---- seasons -------------------------------------------------------------
 
     @cached_property
     def season_options(self) -> DataFrame:
-        return sp.extract_season_options(self.pages(SEASON_PAGE).select("capture_id", "body"))
+        return sp.extract_season_options(self.parsed(SEASON_PAGE).select("capture_id", "options"))
 
     @cached_property
     def parsed_options(self) -> DataFrame:
@@ -168,10 +180,10 @@ class Replay:
             .join(self.runs.select("run_id", "attempt"), ["run_id", "attempt"])
             .groupBy("run_id").agg(F.max("capture_id").alias("capture_id"))
         )
-        return (
+        return materialize(
             page.join(self.built_seasons.drop("tournament_name"), "capture_id")
-            .join(self.runs.select("run_id", "run_key", "as_of", "tournament_name", "force_seasons"), "run_id")
-        )
+            .join(self.runs.select("run_id", "run_key", "as_of", "tournament_name", "force_seasons"), "run_id"),
+            "extracted_seasons")
 
     @cached_property
     def season_first(self) -> DataFrame:
@@ -180,12 +192,12 @@ class Replay:
     @cached_property
     def seasons_step(self) -> DataFrame:
         """Season rows each run stores: new to the tournament, or all when forced."""
-        return (
+        return materialize(
             self.extracted_seasons.join(self.season_first, ["tournament_name", "id"])
             .where(F.col("force_seasons") | (F.col("run_key") == F.col("first_key")))
             .select("id", "url", "season_prefix", "tournament_prefix", "tournament_name", "start_year",
-                    F.col("as_of").alias("created_ts"), "run_id", "run_key")
-        )
+                    F.col("as_of").alias("created_ts"), "run_id", "run_key"),
+            "seasons_step")
 
     def new_seasons(self) -> DataFrame:
         """Seasons to store per run under each of the three storage modes."""
@@ -236,8 +248,9 @@ class Replay:
     @cached_property
     def fixtures(self) -> DataFrame:
         feeds = self.month_feeds.join(
-            self.pages(FEED).select("capture_id", "url", "body"), ["capture_id", "url"])
-        return ff.explode_fixtures(feeds.select("capture_id", "date", "season_id", "body"))
+            self.parsed(FEED).select("capture_id", "url", "matches"), ["capture_id", "url"])
+        return materialize(ff.explode_fixtures(feeds.select("capture_id", "date", "season_id", "matches")),
+                           "fixtures")
 
     @cached_property
     def season_matches_all(self) -> DataFrame:
@@ -249,10 +262,10 @@ class Replay:
         visits = self._kept_attempt_captures("matches")
         sel = self.select_seasons.join(
             visits.withColumnRenamed("visited_url", "url"), ["run_id", "attempt", "url"])
-        return (
+        return materialize(
             sel.select("run_id", "run_key", "as_of", "force_matches", "capture_id")
-            .join(self.month_feeds, "capture_id")
-        )
+            .join(self.month_feeds, "capture_id"),
+            "found_months")
 
     @cached_property
     def productive_first(self) -> DataFrame:
@@ -264,10 +277,10 @@ class Replay:
     @cached_property
     def kept_months(self) -> DataFrame:
         earlier = F.col("first_key") < F.col("run_key")
-        return (
+        return materialize(
             self.found_months.join(self.productive_first, ["season_id", "date"], "left")
-            .where(F.col("force_matches") | F.coalesce(~earlier, F.lit(True)))
-        )
+            .where(F.col("force_matches") | F.coalesce(~earlier, F.lit(True))),
+            "kept_months")
 
     def new_months(self) -> DataFrame:
         season_first = first_key(self.productive_first.withColumnRenamed("first_key", "run_key"),
@@ -371,7 +384,7 @@ class Replay:
     @cached_property
     def live_documents(self) -> DataFrame:
         """Document and reason per (capture, live URL) with a body, parsed once."""
-        return lp.live_page_documents(self.pages(LIVE).select("capture_id", "url", "body"))
+        return self.parsed(LIVE).select("capture_id", "url", "document", "reason")
 
     @cached_property
     def match_visits(self) -> DataFrame:
@@ -413,8 +426,10 @@ class Replay:
             .when(~F.col("force_events") & stored, "already_scraped")
             .otherwise(F.col("reason"))
         )
-        return rows.select("*", status.alias("status"), reason.alias("outcome_reason")).drop("reason") \
-            .withColumnRenamed("outcome_reason", "reason")
+        return materialize(
+            rows.select("*", status.alias("status"), reason.alias("outcome_reason")).drop("reason")
+            .withColumnRenamed("outcome_reason", "reason"),
+            "classified")
 
     def pending_matches(self) -> DataFrame:
         """Played, scoped matches with no stored document (or forced)."""

@@ -239,19 +239,18 @@ def rejected_rows(r: Replay) -> DataFrame:
     cols = ["reason", "capture_id", "step", "url", "pos", "detail"]
     no_page = (
         caps.where(F.col("step") == "seasons")
-        .join(r.pages(SEASON_PAGE).select("capture_id"), "capture_id", "left_anti")
+        .join(r.parsed(SEASON_PAGE).select("capture_id"), "capture_id", "left_anti")
         .select(F.lit("no_season_page").alias("reason"), "capture_id", "step",
                 F.lit(None).cast("string").alias("url"), F.lit(None).cast("int").alias("pos"),
                 F.lit(None).cast("string").alias("detail"))
     )
-    from pitchside.operators.season_pages import has_seasons_dropdown
     no_dropdown = (
-        r.pages(SEASON_PAGE).where(~has_seasons_dropdown(F.col("body")))
+        r.parsed(SEASON_PAGE).where(~F.col("has_dropdown"))
         .join(caps, "capture_id")
         .select(F.lit("no_dropdown").alias("reason"), "capture_id", "step", "url",
                 F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("detail"))
     )
-    page_urls = r.pages(SEASON_PAGE).select("capture_id", "url")
+    page_urls = r.parsed(SEASON_PAGE).select("capture_id", "url")
     bad_option = (
         r.parsed_options.where(F.col("reason") == "bad_option")
         .join(page_urls, "capture_id").join(caps, "capture_id")
@@ -264,7 +263,7 @@ def rejected_rows(r: Replay) -> DataFrame:
                 F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("detail"))
     )
     bad_feed = (
-        r.pages(FEED).where(F.try_parse_json("body").isNull()).join(caps, "capture_id")
+        r.parsed(FEED).where(~F.col("feed_ok")).join(caps, "capture_id")
         .select(F.lit("bad_feed").alias("reason"), "capture_id", "step", "url",
                 F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("detail"))
     )
@@ -318,7 +317,7 @@ def approx_distinct_urls(r: Replay, rsd: float = 0.01) -> DataFrame:
 
 def approx_body_size_quantiles(r: Replay, accuracy: int = 10000) -> DataFrame:
     """Body-length percentiles per step and response kind (rank error 1/accuracy)."""
-    sizes = r.first_responses.select("capture_id", "kind", F.length("body").cast("bigint").alias("length"))
+    sizes = r.parsed_pages.select("capture_id", "kind", "length")
     return (
         sizes.join(r.inputs.captures.select("capture_id", "step"), "capture_id")
         .groupBy("step", "kind")

@@ -1,18 +1,32 @@
-"""Session helpers: a tuned SparkSession for local use and lineage cutting."""
+"""Session helpers: a tuned SparkSession for local use, and lineage cutting.
+
+Intermediate results that several later stages read are written once as
+Parquet tables under the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``) and read back. That computes each stage once, cuts
+the lineage (a lost executor never re-runs the upstream parse), and gives the
+optimizer real statistics for the next joins.
+"""
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+CHECKPOINT_CONF = "spark.checkpoint.dir"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "pitchside") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "pitchside",
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings every job here assumes.
 
     UTC session time (kick-offs and run clocks are UTC instants), AQE with
     partition coalescing and skew-join splitting (one tournament and one
-    beacon URL are hot), and no UI server.
+    beacon URL are hot), and no UI server. ``checkpoint_dir`` is only used
+    when the session has no checkpoint folder yet.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -25,20 +39,59 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    if checkpoint_dir:
+        ensure_work_dir(spark, checkpoint_dir)
     return spark
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def work_dir(spark: SparkSession) -> str | None:
+    """The shared folder for intermediate tables: the session's checkpoint folder.
+
+    A local-mode session without one (a single machine, as in tests) gets a
+    fresh temporary folder; on a cluster the folder must be configured, since
+    a machine-local folder is not visible to other executors.
+    """
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_work_dir(spark, tempfile.mkdtemp(prefix="pitchside-"))
+    return None
+
+
+def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
+    """The session's checkpoint folder, setting ``fallback`` only when none is set."""
+    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    spark.sparkContext.setCheckpointDir(fallback)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unique folder under the shared work folder for one result."""
+    root = work_dir(spark)
+    if root is None:
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+    return f"{root}/pitchside/{uuid.uuid4().hex}/{name}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint in the cluster's shared ``spark.checkpoint.dir``
-    when one is configured, so a lost executor never forces the upstream parse
-    to rerun; otherwise falls back to a spillable persist.
+    With a shared work folder, the rows are written as a Parquet table there
+    and read back (one pass, survives executor loss). Without one, falls back
+    to a spillable persist.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if work_dir(spark) is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,6 +22,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def table_source(root: str, name: str) -> str:
+    """A path pattern matching the table's files, stored as one file or as a folder.
+
+    Streaming file sources need a pattern or folder to watch for new files.
+    """
+    return f"{root.rstrip('/')}/{name}.parquet*"
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The captured-traffic tables a job reads.
