@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import time
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,10 @@ from pyspark.sql import SparkSession
 
 from pitchside.session import build_session
 
+# Timestamps collected from Spark become naive local times; make local time UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 INPUT_TABLES = ("tournaments", "month_overrides", "run_requests", "captures",
                 "network_log", "response_bodies", "object_listing")
 
