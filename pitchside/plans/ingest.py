@@ -41,8 +41,6 @@ SCRAPE_RUNS = _schema(("scrape_run_id", StringType), ("tournaments", StringType)
                       ("date", StringType), ("match_id", LongType), ("match_path", StringType),
                       ("is_scrapped", BooleanType), ("status", StringType), ("reason", StringType),
                       ("created_ts", TimestampType))
-REJECTS = _schema(("reason", StringType), ("capture_id", LongType), ("step", StringType),
-                  ("url", StringType), ("pos", IntegerType), ("detail", StringType))
 
 STORED_SCHEMAS = {
     "seasons": SEASONS,
@@ -78,10 +76,8 @@ def incremental_ingest(r: Replay, root: str) -> DataFrame:
     write_match_documents(reports.final_documents(r), f"{root.rstrip('/')}/documents")
     spark = r.inputs.spark
     counts = []
-    for table in written:
-        schema = STORED_SCHEMAS.get(table)
-        stored = (scan_run_partitions(spark, root, table, schema) if schema is not None
-                  else spark.read.parquet(f"{root.rstrip('/')}/raw/{table}"))
+    for table, rows in written.items():
+        stored = scan_run_partitions(spark, root, table, rows.drop("run_id").schema)
         counts.append(stored.groupBy("run_id").agg(F.count("*").alias("rows"))
                       .select(F.lit(table).alias("table"), "run_id", "rows"))
     out = counts[0]

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH = "batch_id"
 
 
-def _stored(spark, path: str, schema: StructType) -> DataFrame | None:
+def stored_batches(spark, path: str, schema: StructType) -> DataFrame | None:
     """The table at ``path`` read with its known schema, or None if never written."""
     full = StructType([f for f in schema.fields if f.name != BATCH] + [StructField(BATCH, LongType())])
     try:
@@ -37,12 +37,12 @@ def append_new(batch: DataFrame, batch_id: int, path: str, key: list[str]) -> Da
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(key)
-    prior = _stored(spark, path, rows.schema)
+    prior = stored_batches(spark, path, rows.schema)
     if prior is not None:
         earlier = prior.where(F.col(BATCH) < batch_id).select(*key).distinct()
         rows = rows.join(earlier, key, "left_anti")
     overwrite_batch(rows, batch_id, path)
-    return _stored(spark, path, rows.schema).where(F.col(BATCH) == batch_id).drop(BATCH)
+    return stored_batches(spark, path, rows.schema).where(F.col(BATCH) == batch_id).drop(BATCH)
 
 
 def overwrite_batch(rows: DataFrame, batch_id: int, path: str) -> None:
@@ -56,7 +56,7 @@ def read_all(spark, path: str, schema) -> DataFrame:
     """Everything stored so far, without the batch column; empty if nothing was stored."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    stored = _stored(spark, path, schema)
+    stored = stored_batches(spark, path, schema)
     if stored is None:
         return spark.createDataFrame([], schema)
     return stored.drop(BATCH)

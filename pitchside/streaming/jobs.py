@@ -18,7 +18,7 @@ from pitchside import DEFAULT_SITE_ROOT
 from pitchside.functions.columns import digits_id
 from pitchside.operators import live_pages as lp
 from pitchside.operators import network_log as nl
-from pitchside.streaming.batches import append_new, overwrite_batch, read_all
+from pitchside.streaming.batches import append_new, overwrite_batch, read_all, stored_batches
 
 ENTRY_KEY = ["capture_id", "seq"]
 BEACON_URL = "https://beacon.tally-demo.test/v2/collect"
@@ -204,7 +204,9 @@ def live_outcomes_stream(inputs: DataFrame, out: str, checkpoint: str) -> None:
 
 def live_outcomes(spark: SparkSession, out: str) -> DataFrame:
     """The newest outcome of every visit seen so far."""
-    versions = read_all(spark, f"{out}/outcomes", OUTCOME_SCHEMA + ", batch_id bigint")
+    versions = stored_batches(spark, f"{out}/outcomes", StructType.fromDDL(OUTCOME_SCHEMA))
+    if versions is None:
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
     return (
         versions.groupBy("capture_id")
         .agg(F.max_by(F.struct("visited_url", "match_id", "outcome"), "batch_id").alias("v"))
