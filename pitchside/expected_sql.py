@@ -1,4 +1,4 @@
-"""Reference SQL: independent statements of what some jobs return, for testing.
+"""Expected results as SQL: independent statements of what some jobs return, for testing.
 
 Each ``<job>.sql`` file beside the job's code states the job's result over the
 input tables registered as views under their own names, in DuckDB's dialect.
@@ -12,6 +12,6 @@ from pathlib import Path
 PACKAGE = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL text, for every ``.sql`` file in the package."""
+def expected_sql() -> dict[str, str]:
+    """Job name -> SQL text of its expected result, for every ``.sql`` file in the package."""
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(PACKAGE.rglob("*.sql"))}

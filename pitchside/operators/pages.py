@@ -8,7 +8,8 @@ inside the JVM with built-in expressions:
 * season pages: whether the seasons dropdown exists, and its raw option tags;
 * fixture feeds: whether the body is valid JSON, and the match elements of its
   first tournament, each as its own JSON text;
-* live pages: the parsed match document and, when there is none, why.
+* live pages: the parsed match document (a variant; rendered as JSON text only
+  where a document is output) and, when there is none, why.
 
 The result is a fraction of the size of the bodies and is written once, so the
 bodies table is scanned once per job whatever number of steps read pages.
@@ -50,7 +51,7 @@ def parse_pages(first_responses: DataFrame) -> DataFrame:
         .select(
             "capture_id", "kind", "url", "seq", "request_id", "length",
             "has_dropdown", "options", "feed_ok", "matches",
-            F.to_json("_doc").alias("document"),
+            F.col("_doc").alias("doc"),
             F.try_variant_get("_doc", "$.matchId", "bigint").alias("doc_match_id"),
             F.when(kind == LIVE,
                    F.when(~F.col("_script"), F.lit("no_script"))

@@ -21,11 +21,16 @@ BODY_KEY = ["capture_id", "request_id"]
 def target_responses(log: DataFrame, captures: DataFrame, site_root: str) -> DataFrame:
     """Response URL rows tagged with the target kind of their visit's step.
 
-    The URL-prefix test runs before the join to ``captures``, so the hot beacon
-    URL and other noise never reach the shuffle.
+    Messages are screened as text before they are parsed, and the URL-prefix
+    test runs before the join to ``captures``, so the hot beacon URL and other
+    noise are never parsed and never reach the shuffle.
     """
     root = site_root.rstrip("/")
-    urls = response_urls(log).where(
+    host = root.split("://", 1)[-1].split("/", 1)[0]
+    # Cheap text tests before any JSON parsing: a response whose URL is on the
+    # site holds the host name and a "response" key in its message text.
+    candidates = log.where(F.col("message").contains(host) & F.col("message").contains('"response"'))
+    urls = response_urls(candidates).where(
         F.col("url").startswith(f"{root}/regions/")
         | F.col("url").startswith(f"{root}/tournaments/")
         | F.col("url").startswith(f"{root}/matches/")

@@ -384,14 +384,14 @@ class Replay:
     @cached_property
     def live_documents(self) -> DataFrame:
         """Document and reason per (capture, live URL) with a body, parsed once."""
-        return self.parsed(LIVE).select("capture_id", "url", "document", "reason")
+        return self.parsed(LIVE).select("capture_id", "url", "doc", "reason")
 
     @cached_property
     def match_visits(self) -> DataFrame:
         """The visit that counts per run (kept attempt) and match URL, with its outcome."""
         visits = self._kept_attempt_captures("events")
         outcome = lp.live_page_outcomes(
-            visits.select("capture_id"), self.target_urls(LIVE), self.live_documents.drop("document"))
+            visits.select("capture_id"), self.target_urls(LIVE), self.live_documents.drop("doc"))
         return visits.join(outcome, "capture_id").withColumnRenamed("visited_url", "match_url")
 
     @cached_property
@@ -439,8 +439,8 @@ class Replay:
     def events_step(self) -> DataFrame:
         """Saved match documents per run."""
         saved = self.classified.where(F.col("status") == "saved")
-        return saved.join(self.live_documents.select("capture_id", "url", "document"), ["capture_id", "url"]) \
-            .select("run_id", "match_path", "match_id", "capture_id", "url", "document",
+        return saved.join(self.live_documents.select("capture_id", "url", "doc"), ["capture_id", "url"]) \
+            .select("run_id", "match_path", "match_id", "capture_id", "url", F.to_json("doc").alias("document"),
                     F.col("as_of").alias("created_ts"), "run_key")
 
 

@@ -111,11 +111,11 @@ def filter_played_matches(r: Replay) -> DataFrame:
 def match_documents(r: Replay) -> DataFrame:
     """Each pending match with the live page used and its document or failure reason."""
     pending = r.pending_matches()
-    docs = r.live_documents.select("capture_id", "url", "document")
+    docs = r.live_documents.select("capture_id", "url", "doc")
     return (
         pending.join(docs, ["capture_id", "url"], "left")
         .select("run_id", "match_path", "capture_id", "url",
-                F.when(F.col("status") == "saved", F.col("document")).alias("document"),
+                F.when(F.col("status") == "saved", F.to_json("doc")).alias("document"),
                 F.when(F.col("status") == "failed", F.col("reason")).alias("reason"))
     )
 

@@ -14,6 +14,8 @@ import json
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 KICKOFF = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$")
 
 
@@ -70,7 +72,8 @@ class LoopReplay:
         for row in _records(r.target_urls("live")):
             self.live_urls[row["capture_id"]].append(row)
         self.live_pages = {(row["capture_id"], row["url"]): row
-                           for row in _records(r.parsed("live").select("capture_id", "url", "document", "reason"))}
+                           for row in _records(r.parsed("live").select(
+                               "capture_id", "url", F.to_json("doc").alias("document"), "reason"))}
         self.listed = {row["match_path"] for row in _records(r.stored_listing.select("match_path"))}
         self._replay()
 

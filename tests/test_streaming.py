@@ -52,7 +52,7 @@ def test_live_page_outcomes_equal_batch_outcomes(spark):
     streamed = jobs.stream_live_page_outcomes(spark, root)
     r = Replay(Inputs.load(spark, root))
     visits = r.inputs.captures.where(F.col("step") == "events").select("capture_id", "visited_url")
-    batch = lp.live_page_outcomes(visits, r.target_urls(LIVE), r.live_documents.drop("document")).select(
+    batch = lp.live_page_outcomes(visits, r.target_urls(LIVE), r.live_documents.drop("doc")).select(
         "capture_id", "visited_url", F.coalesce("reason", F.lit("ok")).alias("outcome"))
     got = {(x.capture_id, x.visited_url, x.outcome) for x in streamed.collect()}
     want = {(x.capture_id, x.visited_url, x.outcome) for x in batch.collect()}
