@@ -16,8 +16,8 @@ from pitchside.functions.columns import digits_id
 MARKER = 'require.config.params["args"]'
 SCRIPT = r"(?is)<script\b[^>]*>(.*?)</script\s*>"
 AFTER_ASSIGNMENT = r'(?s)require\.config\.params\["args"\][^=]*=(.*)'
-# Whitespace trimmed off a payload's ends.
-EDGE_CHARS = " \t\r\n\f\x0b"
+# Leading whitespace, and one trailing ';' with the whitespace around it.
+TRAILING = r"(?s)^\s+|;?\s*$"
 WHITESPACE = r"(?U)\s+"
 LENIENT_JSON = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true"}
 
@@ -29,16 +29,17 @@ def marker_script(body: Column) -> Column:
 
 
 def payload_of(script: Column) -> Column:
-    """Text after the first '=' that follows the marker, trimmed and without one trailing ';'.
+    """Text after the assignment's '=', trimmed and without one trailing ';'."""
+    return F.when(script.isNotNull(), F.regexp_replace(assigned_text(script), TRAILING, ""))
 
-    Plain string functions rather than regular expressions: payloads run to
-    megabytes and this runs on every live page.
+
+def assigned_text(script: Column) -> Column:
+    """Everything after the assignment's '=' (untrimmed), or null without a script.
+
+    Lenient JSON reading ignores the surrounding whitespace and the trailing
+    ';', so the document can be read from this directly.
     """
-    after = script.substr(F.instr(script, MARKER) + len(MARKER), F.lit(1 << 30))
-    equals = F.instr(after, "=")
-    value = F.btrim(after.substr(equals + 1, F.lit(1 << 30)), F.lit(EDGE_CHARS))
-    unterminated = F.when(value.endswith(";"), value.substr(F.lit(1), F.length(value) - 1)).otherwise(value)
-    return F.when(script.isNotNull() & (equals > 0), F.btrim(unterminated, F.lit(EDGE_CHARS)))
+    return F.regexp_extract(script, AFTER_ASSIGNMENT, 1)
 
 
 def lenient_document(payload: Column) -> Column:

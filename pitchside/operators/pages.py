@@ -34,8 +34,7 @@ def parse_pages(first_responses: DataFrame) -> DataFrame:
     """
     kind, body = F.col("kind"), F.col("body")
     script = lp.marker_script(body)
-    payload = lp.payload_of(script)
-    doc = lp.lenient_document(payload)
+    doc = lp.lenient_document(lp.assigned_text(script))
     return (
         first_responses
         .select(
