@@ -75,6 +75,9 @@ class LoopReplay:
                            for row in _records(r.parsed("live").select(
                                "capture_id", "url", F.to_json("doc").alias("document"), "reason"))}
         self.listed = {row["match_path"] for row in _records(r.stored_listing.select("match_path"))}
+        self.feed_urls = defaultdict(int)
+        for row in _records(r.month_keys.select("capture_id")):
+            self.feed_urls[row["capture_id"]] += 1
         self._replay()
 
     def _capture(self, run, step, url=None):
@@ -85,15 +88,25 @@ class LoopReplay:
     def _replay(self):
         self.seasons, self.sm, self.monthly = [], [], []
         self.selected, self.worklist, self.scoped, self.outcomes, self.saved = [], [], [], [], []
+        self.summary, self.new_seasons, self.new_months = [], [], []
         saved_paths = set()
         for run in self.runs:
             rid, as_of = run["run_id"], run["as_of"]
             # seasons
             cap = self._capture(run, "seasons")
             stored_keys = {(s["tournament_name"], s["id"]) for s in self.seasons}
-            for e in self.built.get(cap, []):
+            extracted = self.built.get(cap, [])
+            before = len(self.seasons)
+            tournament_seen = any(t == run["tournament_name"] for t, _ in stored_keys)
+            for e in extracted:
+                if (e["tournament_name"], e["id"]) not in stored_keys:
+                    self.new_seasons.append((rid, "incremental", e["tournament_name"], e["id"]))
+                if not tournament_seen:
+                    self.new_seasons.append((rid, "skip_if_present", e["tournament_name"], e["id"]))
+                self.new_seasons.append((rid, "force", e["tournament_name"], e["id"]))
                 if run["force_seasons"] or (e["tournament_name"], e["id"]) not in stored_keys:
                     self.seasons.append({**e, "created_ts": as_of, "run_id": rid})
+            self.summary.append((rid, "seasons", len(extracted), len(self.seasons) - before, None))
             # select seasons
             latest = {}
             for s in self.seasons:
@@ -106,17 +119,29 @@ class LoopReplay:
             self.selected += [{**s, "run_id": rid} for s in chosen]
             # matches
             stored_months = {(m["season_id"], m["date"]) for m in self.sm}
+            found = kept = urls = 0
             for s in chosen:
                 cap = self._capture(run, "matches", s["url"])
                 if cap is None:
                     continue
+                urls += self.feed_urls.get(cap, 0)
+                season_stored = any(sid == s["id"] for sid, _ in stored_months)
                 for month in self.month_feeds.get(cap, []):
-                    if not run["force_matches"] and (month["season_id"], month["date"]) in stored_months:
+                    found += 1
+                    key = (month["season_id"], month["date"])
+                    if key not in stored_months:
+                        self.new_months.append((rid, "incremental") + key)
+                    if not season_stored:
+                        self.new_months.append((rid, "skip_if_present") + key)
+                    self.new_months.append((rid, "force") + key)
+                    if not run["force_matches"] and key in stored_months:
                         continue
+                    kept += 1
                     for m in self.season_matches.get((cap, month["date"]), []):
                         self.sm.append({**m, "created_ts": as_of, "run_id": rid})
                     for f in self.fixtures.get((cap, month["date"]), []):
                         self.monthly.append({**f, "created_ts": as_of, "run_id": rid})
+            self.summary.append((rid, "matches", found, kept, urls - found))
             # events
             season_ids = {s["id"] for s in self.seasons if s["tournament_name"] == run["tournament_name"]}
             work = {(m["match_id"], m["match_path"], m["match_url"], m["date"], m["season_id"])
@@ -149,10 +174,12 @@ class LoopReplay:
                     status, reason = self._visit(run, row, out)
                 out.update(status=status, reason=reason)
                 self.outcomes.append(out)
-            for o in self.outcomes:
-                if o["run_id"] == rid and o["status"] == "saved":
+            mine = [o for o in self.outcomes if o["run_id"] == rid]
+            for o in mine:
+                if o["status"] == "saved":
                     saved_paths.add(o["match_path"])
                     self.saved.append(o)
+            self.summary.append((rid, "events", len(mine), sum(o["status"] == "saved" for o in mine), None))
 
     @staticmethod
     def _in_scope(run, row):

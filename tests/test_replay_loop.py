@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from pitchside.plans import reports
 from pitchside.plans.replay import Replay
 from pitchside.sources.inputs import Inputs
 
@@ -82,3 +83,71 @@ def test_every_scoped_row_has_one_outcome(both):
     r, _ = both
     dup = r.classified.groupBy("run_id", "match_path").count().where(F.col("count") > 1)
     assert dup.count() == 0
+
+
+def test_run_summary(both):
+    r, loop = both
+    got = {(x.run_id, x.step): (x.total, x.saved, x.duplicates_dropped) for x in reports.run_summary(r).collect()}
+    want = {(rid, step): (total, saved, dup) for rid, step, total, saved, dup in loop.summary}
+    assert got == want
+    for x in reports.run_summary(r).collect():
+        assert x.saved + x.skipped + x.failed == x.total
+
+
+def test_storage_modes(both):
+    r, loop = both
+    got = sorted(tuple(x) for x in r.new_seasons().select("run_id", "mode", "tournament_name", "id").collect())
+    assert got == sorted(set(loop.new_seasons))
+    got = sorted(tuple(x) for x in r.new_months().select("run_id", "mode", "season_id", "date").collect())
+    assert got == sorted(set(loop.new_months))
+
+
+def test_latest_seasons(both):
+    r, loop = both
+    best, runs = {}, {}
+    for s in loop.seasons:
+        key = (s["tournament_name"], s["id"])
+        runs.setdefault(key, set()).add(s["run_id"])
+        if key not in best or (s["created_ts"], s["run_id"]) > (best[key]["created_ts"], best[key]["run_id"]):
+            best[key] = s
+    want = sorted((k[0], k[1], v["run_id"], v["url"], len(runs[k])) for k, v in best.items())
+    got = sorted((x.tournament_name, x.id, x.run_id, x.url, x.runs_seen) for x in reports.latest_seasons(r).collect())
+    assert got == want
+
+
+def test_latest_fixtures_and_kickoff_changes(both):
+    r, loop = both
+    by_id = {}
+    for f in loop.monthly:
+        if f["id"] is not None:
+            by_id.setdefault(f["id"], []).append(f)
+    want = sorted(
+        (i, best["starttime"], best["date"], best["run_id"], len(rows))
+        for i, rows in by_id.items()
+        for best in [max(rows, key=lambda f: (f["created_ts"], f["run_id"], _text(f["starttime"]), f["date"]))])
+    got = sorted((x.id, x.starttime, x.date, x.run_id, x.versions) for x in reports.latest_fixtures(r).collect())
+    assert got == want
+    changes = []
+    for i, rows in by_id.items():
+        rows = sorted(rows, key=lambda f: (f["created_ts"], f["run_id"], _text(f["starttime"])))
+        for prev, cur in zip(rows, rows[1:]):
+            if prev["starttime"] != cur["starttime"]:
+                changes.append((i, cur["run_id"], prev["starttime"], cur["starttime"]))
+    got = sorted((x.id, x.run_id, x.old_starttime, x.new_starttime) for x in reports.kickoff_changes(r).collect())
+    assert got == sorted(changes)
+
+
+def test_document_index(both):
+    r, loop = both
+    last = {}
+    for o in loop.saved:
+        last[o["match_path"]] = o["run_id"]
+    want = {p: ("run", rid, p in loop.listed) for p, rid in last.items()}
+    for p in loop.listed - set(last):
+        want[p] = ("listing", None, True)
+    got = {x.match_path: (x.source, x.run_id, x.pre_existing) for x in reports.document_index(r).collect()}
+    assert got == want
+
+
+def _text(value):
+    return (value is not None, value or "")
