@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ENTRY_KEY = ["capture_id", "seq"]
+PARAMS_AS_TEXT = "struct<message: struct<params: map<string,string>>>"
 
 
 def _parsed(log: DataFrame) -> DataFrame:
@@ -22,6 +23,24 @@ def _get(path: str, type_: str = "string"):
     return F.try_variant_get("_v", path, type_)
 
 
+def _params_text():
+    """Every params key with its value as text.
+
+    Scalars come from the variant (numbers keep their written digits);
+    objects and arrays come from a text reading of the same message, so they
+    keep their original key order as compact JSON.
+    """
+    scalars = _get("$.message.params", "map<string,string>")
+    texts = F.from_json("message", PARAMS_AS_TEXT)["message"]["params"]
+    return F.when(F.col("_v").isNotNull(), F.map_zip_with(
+        scalars, texts,
+        lambda _, scalar, text: (
+            F.when(text.startswith("{") | text.startswith("["), text)
+            # A number written with a fraction keeps it even when it is zero (1.0).
+            .when(text.rlike("^-?[0-9.]+[eE.][0-9+-]*$") & scalar.rlike("^-?[0-9]+$"), F.concat(scalar, F.lit(".0")))
+            .otherwise(scalar))))
+
+
 def flatten_network_log(log: DataFrame) -> DataFrame:
     """One typed row per distinct (capture_id, seq).
 
@@ -41,7 +60,7 @@ def flatten_network_log(log: DataFrame) -> DataFrame:
             _get("$.message.params.requestId").alias("request_id"),
             _get("$.message.params.response.url").alias("response_url"),
             _get("$.message.params.response.status", "bigint").alias("response_status"),
-            _get("$.message.params", "map<string,string>").alias("params"),
+            _params_text().alias("params"),
         )
         .dropDuplicates(ENTRY_KEY)
     )
