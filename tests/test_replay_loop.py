@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from pitchside.operators import fixture_feeds as ff
 from pitchside.plans import reports
 from pitchside.plans.replay import Replay
 from pitchside.sources.inputs import Inputs
 
 from .conftest import table_dir
-from .replay_loop import LoopReplay
+from .replay_loop import LoopReplay, kickoff_of
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
@@ -151,3 +153,86 @@ def test_document_index(both):
 
 def _text(value):
     return (value is not None, value or "")
+
+
+def _latest_seasons(loop):
+    best = {}
+    for s in loop.seasons:
+        key = (s["tournament_name"], s["id"])
+        if key not in best or (s["created_ts"], s["run_id"]) > (best[key]["created_ts"], best[key]["run_id"]):
+            best[key] = s
+    return best
+
+
+def _plan(r, loop):
+    overrides = {x.season_id: list(x.months) for x in r.inputs.month_overrides.collect()}
+    plan = []
+    for (tournament, sid), s in _latest_seasons(loop).items():
+        for ord_, month in enumerate(overrides.get(sid, [8, 9, 10, 11, 12, 1, 2, 3, 4, 5])):
+            year = s["start_year"] + (0 if month >= 8 else 1)
+            plan.append((tournament, sid, month, s["start_year"], ord_, f"{year:04d}{month:02d}"))
+    return plan
+
+
+def test_season_month_plan(both):
+    r, loop = both
+    got = sorted(tuple(x) for x in reports.season_month_plan(r).select(
+        "tournament_name", "season_id", "month", "start_year", "ord", "date").collect())
+    assert got == sorted(_plan(r, loop))
+
+
+def test_missing_month_feeds(both):
+    r, loop = both
+    found = {(m["season_id"], m["date"]) for rows in loop.month_feeds.values() for m in rows}
+    captured = {c["visited_url"].rsplit("/", 1)[-1] for rows in loop.captures.values() for c in rows
+                if c["step"] == "matches"}
+    want = sorted((t, sid, date, year, sid in captured) for t, sid, _, year, _, date in _plan(r, loop)
+                  if (sid, date) not in found)
+    got = sorted(tuple(x) for x in reports.missing_month_feeds(r).select(
+        "tournament_name", "season_id", "date", "start_year", "captured_season").collect())
+    assert got == want
+
+
+def test_season_coverage(both):
+    r, loop = both
+    clock = dt.datetime(2026, 1, 1)
+    documents = loop.listed | {o["match_path"] for o in loop.saved}
+    stored_ids = {m["match_id"] for m in loop.sm if m["match_path"] in documents}
+    latest = {}
+    for f in loop.monthly:
+        if f["id"] is None:
+            continue
+        key = (f["created_ts"], f["run_id"], _text(f["starttime"]), f["date"])
+        if f["id"] not in latest or key > latest[f["id"]][0]:
+            latest[f["id"]] = (key, f)
+    counts = {}
+    for i, (_, f) in latest.items():
+        c = counts.setdefault(f["season_id"], [0, 0, 0, 0, 0])
+        c[0] += 1
+        kickoff = kickoff_of(f["starttime"])
+        if i in stored_ids:
+            c[1] += 1
+        elif f["starttime"] not in (None, "") and kickoff is None:
+            c[4] += 1
+        elif kickoff is not None and kickoff >= clock:
+            c[3] += 1
+        else:
+            c[2] += 1
+    want = sorted((t, sid, *counts.get(sid, [0, 0, 0, 0, 0])) for t, sid in _latest_seasons(loop))
+    got = sorted(tuple(x) for x in reports.season_coverage(r).select(
+        "tournament_name", "season_id", "matches", "stored", "pending", "not_played", "bad_starttime").collect())
+    assert got == want
+
+
+def test_rescheduled_matches(both):
+    r, loop = both
+    dates, paths, seasons = {}, {}, {}
+    for rows in loop.season_matches.values():
+        for m in rows:
+            dates.setdefault(m["match_id"], set()).add(m["date"])
+            paths.setdefault(m["match_id"], set()).add(m["match_path"])
+            seasons.setdefault(m["match_id"], set()).add(m["season_id"])
+    want = sorted((i, sorted(d), len(paths[i]), min(seasons[i])) for i, d in dates.items() if len(d) > 1)
+    got = sorted((x.match_id, list(x.dates), x.paths, x.season_id)
+                 for x in ff.rescheduled_matches(r.season_matches_all).collect())
+    assert got == want
