@@ -108,7 +108,7 @@ class Replay:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return materialize(resolve_runs(self.inputs.run_requests, self.inputs.tournaments), "runs")
+        return resolve_runs(self.inputs.run_requests, self.inputs.tournaments)
 
     @cached_property
     def capture_runs(self) -> DataFrame:
@@ -180,10 +180,10 @@ class Replay:
             .join(self.runs.select("run_id", "attempt"), ["run_id", "attempt"])
             .groupBy("run_id").agg(F.max("capture_id").alias("capture_id"))
         )
-        return materialize(
+        return (
             page.join(self.built_seasons.drop("tournament_name"), "capture_id")
-            .join(self.runs.select("run_id", "run_key", "as_of", "tournament_name", "force_seasons"), "run_id"),
-            "extracted_seasons")
+            .join(self.runs.select("run_id", "run_key", "as_of", "tournament_name", "force_seasons"), "run_id")
+        )
 
     @cached_property
     def season_first(self) -> DataFrame:
@@ -262,10 +262,10 @@ class Replay:
         visits = self._kept_attempt_captures("matches")
         sel = self.select_seasons.join(
             visits.withColumnRenamed("visited_url", "url"), ["run_id", "attempt", "url"])
-        return materialize(
+        return (
             sel.select("run_id", "run_key", "as_of", "force_matches", "capture_id")
-            .join(self.month_feeds, "capture_id"),
-            "found_months")
+            .join(self.month_feeds, "capture_id")
+        )
 
     @cached_property
     def productive_first(self) -> DataFrame:
