@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.operators.history import global_rank
+
 ENTRY_KEY = ["capture_id", "seq"]
 PARAMS_AS_TEXT = "struct<message: struct<params: map<string,string>>>"
 
@@ -99,7 +101,10 @@ def validate_network_log(log: DataFrame, captures: DataFrame) -> DataFrame:
     """Per-capture health of the log before other jobs rely on it.
 
     Repeated entries, unparseable messages, timestamps that go backwards in
-    ``seq`` order, and entries of captures that do not exist.
+    ``seq`` order, and entries of captures that do not exist. The previous
+    entry of each entry is found through a global rank by (capture_id, seq),
+    computed with range partitioning, and an equi-join on rank - 1: one very
+    large capture is spread over many tasks instead of one window.
     """
     entries = (
         log.select("capture_id", "seq", "timestamp",
@@ -108,8 +113,11 @@ def validate_network_log(log: DataFrame, captures: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.first("timestamp").alias("timestamp"),
              F.max("bad").alias("bad"))
     )
-    by_seq = Window.partitionBy("capture_id").orderBy("seq")
-    entries = entries.withColumn("_prev_ts", F.lag("timestamp").over(by_seq))
+    ranked = global_rank(entries, ENTRY_KEY, "_rank")
+    previous = ranked.select((F.col("_rank") + 1).alias("_rank"), F.col("capture_id").alias("_prev_capture"),
+                             F.col("timestamp").alias("_prev_ts"))
+    entries = ranked.join(previous, "_rank", "left").withColumn(
+        "_prev_ts", F.when(F.col("_prev_capture") == F.col("capture_id"), F.col("_prev_ts")))
     per_capture = entries.groupBy("capture_id").agg(
         F.sum("copies").alias("entries"),
         F.count("*").alias("distinct_entries"),
@@ -172,19 +180,23 @@ def capture_diagnostics(captures: DataFrame, log: DataFrame, targets: DataFrame,
     visits = visits.withColumn("_limit", limit)
 
     events = log.select(*ENTRY_KEY).distinct().groupBy("capture_id").agg(F.count("*").alias("events"))
-    urls = response_urls(log).join(visits.select("capture_id", "_limit"), "capture_id", "left_semi")
+    urls = response_urls(log).join(visits.select("capture_id"), "capture_id", "left_semi")
+    counts = urls.groupBy("capture_id").agg(F.count("*").alias("responses"))
+    # A row_number filter with a constant bound lets Spark keep only the first
+    # rows of each capture in every partition before the shuffle.
+    most = max(limits.values())
     first = (
-        urls.join(visits.select("capture_id", "_limit"), "capture_id")
-        .withColumn("_rn", F.row_number().over(Window.partitionBy("capture_id").orderBy("seq")))
-    )
-    per_capture = first.groupBy("capture_id").agg(
-        F.count("*").alias("responses"),
-        F.sort_array(F.collect_list(F.when(F.col("_rn") <= F.col("_limit"),
-                                           F.struct("seq", "url")))).alias("_first"),
+        urls.withColumn("_rn", F.row_number().over(Window.partitionBy("capture_id").orderBy("seq")))
+        .where(F.col("_rn") <= most)
+        .join(visits.select("capture_id", "_limit"), "capture_id")
+        .where(F.col("_rn") <= F.col("_limit"))
+        .groupBy("capture_id")
+        .agg(F.sort_array(F.collect_list(F.struct("seq", "url"))).alias("_first"))
     )
     return (
         visits.join(events, "capture_id", "left")
-        .join(per_capture, "capture_id", "left")
+        .join(counts, "capture_id", "left")
+        .join(first, "capture_id", "left")
         .select(
             "capture_id", "step", "visited_url",
             F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
