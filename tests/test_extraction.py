@@ -10,6 +10,7 @@ import pytest
 
 from pitchside import jobs
 from pitchside.functions.columns import FEED, SEASON_PAGE
+from pitchside.plans import reports
 from pitchside.plans.replay import Replay
 from pitchside.sources.inputs import Inputs
 
@@ -153,3 +154,32 @@ def test_monthly_starttime(replay, folder, spark):
     monthly = jobs.build_monthly_matches(spark, folder)
     got = sorted((tuple(r) for r in monthly.select("capture_id", "date", "pos", "starttime").collect()), key=repr)
     assert got == want
+
+
+def test_rejected_rows(replay):
+    steps = {c.capture_id: c.step for c in replay.inputs.captures.collect()}
+    pages = {p.capture_id: p for p in replay.pages(SEASON_PAGE).select("capture_id", "url", "body").collect()}
+    want = [("no_season_page", c, "seasons", None, None, None)
+            for c, step in steps.items() if step == "seasons" and c not in pages]
+    for c, page in pages.items():
+        parser = SeasonsDropdown()
+        parser.feed(page.body)
+        if not parser.done and not parser.depth:
+            want.append(("no_dropdown", c, steps[c], page.url, None, None))
+    for o in replay.parsed_options.where("reason = 'bad_option'").collect():
+        want.append(("bad_option", o.capture_id, steps[o.capture_id], pages[o.capture_id].url, o.pos, o.label))
+    for k in replay.month_keys.where("date is null").collect():
+        want.append(("no_month", k.capture_id, steps[k.capture_id], k.url, None, None))
+    for f in replay.pages(FEED).select("capture_id", "url", "body").collect():
+        try:
+            json.loads(f.body)
+        except ValueError:
+            want.append(("bad_feed", f.capture_id, steps[f.capture_id], f.url, None, None))
+    for row, pos, element in _feed_elements(replay):
+        if _integral_id(element) is None:
+            want.append(("null_match_id", row.capture_id, steps[row.capture_id], row.url, pos, element))
+    got = []
+    for x in reports.rejected_rows(replay).collect():
+        detail = json.loads(x.detail) if x.reason == "null_match_id" else x.detail
+        got.append((x.reason, x.capture_id, x.step, x.url, x.pos, detail))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
