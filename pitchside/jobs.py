@@ -37,53 +37,65 @@ def _capture_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---- captured traffic --------------------------------------------------------
 
 def flatten_network_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every browser log entry once, with method, request id, response URL, status and params lifted out."""
     return nl.flatten_network_log(Inputs.load(spark, root).network_log)
 
 
 def response_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Log entries that carry a response with a URL, and that URL."""
     return nl.response_urls(Inputs.load(spark, root).network_log)
 
 
 def validate_network_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture: log rows, repeats, unparseable messages, backwards timestamps, unknown capture."""
     i = Inputs.load(spark, root)
     return nl.validate_network_log(i.network_log, i.captures)
 
 
 def orphan_response_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched bodies no log entry of their capture asked for, or whose capture is unknown."""
     i = Inputs.load(spark, root)
     return nl.orphan_response_bodies(i.response_bodies, i.network_log, i.captures)
 
 
 def latest_capture_per_url(spark: SparkSession, root: str) -> DataFrame:
+    """The capture that counts per run attempt, step and visited URL (the highest capture_id)."""
     return rs.latest_capture_per_url(Inputs.load(spark, root).captures)
 
 
 def filter_season_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Season-page URLs of season visits, with first seq and response count."""
     return _replay(spark, root).target_urls(SEASON_PAGE)
 
 
 def filter_fixture_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly fixture-feed URLs of season visits, with first seq and response count."""
     return _replay(spark, root).target_urls(FEED)
 
 
 def filter_live_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Live match-page URLs of match visits, with first seq and response count."""
     return _replay(spark, root).target_urls(LIVE)
 
 
 def select_responses(spark: SparkSession, root: str) -> DataFrame:
+    """'Network.responseReceived' entries whose URL is a target URL of the same capture."""
     return _replay(spark, root).selected
 
 
 def attach_response_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Selected responses with their fetched, non-empty body."""
     r = _replay(spark, root)
     return rs.attach_response_bodies(r.selected, r.inputs.response_bodies)
 
 
 def first_response(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest selected response with a body: per capture for season pages, per URL otherwise."""
     return _replay(spark, root).first_responses
 
 
 def capture_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Season and match visits without a target URL: log size, responses, first response URLs."""
     r = _replay(spark, root)
     found = r.targets.where(F.col("kind").isin(SEASON_PAGE, LIVE)).select("capture_id")
     return nl.capture_diagnostics(r.inputs.captures, r.inputs.network_log, found)
@@ -92,95 +104,117 @@ def capture_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 # ---- seasons -----------------------------------------------------------------
 
 def extract_season_options(spark: SparkSession, root: str) -> DataFrame:
+    """Each option of the first seasons dropdown of every season page: value and trimmed label."""
     return _replay(spark, root).season_options
 
 
 def parse_season_options(spark: SparkSession, root: str) -> DataFrame:
+    """Season id and start year of each option; seasons from 2013 on are kept, unreadable ones flagged."""
     return _replay(spark, root).parsed_options.drop("label")
 
 
 def build_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Season records (URL, tournament and season prefixes) from the kept options of each season page."""
     return _replay(spark, root).built_seasons
 
 
 def run_entry_point(spark: SparkSession, root: str) -> DataFrame:
+    """Each run resolved: kept attempt, clock, scope, force cascade and 1-based run order."""
     return reports.run_entry_point(_replay(spark, root))
 
 
 def seasons_step(spark: SparkSession, root: str) -> DataFrame:
+    """Season rows each run stores: new to its tournament, or all when forced."""
     return _replay(spark, root).seasons_step.drop("run_key")
 
 
 def new_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Seasons each run would store under the incremental, skip_if_present and force modes."""
     return _replay(spark, root).new_seasons()
 
 
 def select_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the stored seasons of its tournament the matches step works on."""
     return _replay(spark, root).select_seasons.select(
         "run_id", "id", "tournament_name", "url", "season_prefix", "start_year")
 
 
 def flag_current_season(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, whether each selected season has the numerically largest id."""
     return _replay(spark, root).flag_current_season()
 
 
 def latest_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per tournament season from all stored season rows."""
     return reports.latest_seasons(_replay(spark, root))
 
 
 def season_month_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Months whose fixture feeds should be captured for each known season."""
     return reports.season_month_plan(_replay(spark, root))
 
 
 # ---- matches -----------------------------------------------------------------
 
 def extract_month_key(spark: SparkSession, root: str) -> DataFrame:
+    """Month key and season id of each captured fixture-feed URL."""
     return _replay(spark, root).month_keys
 
 
 def dedupe_month_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """The first feed URL per capture and month, with the month's storage path."""
     return _replay(spark, root).month_feeds
 
 
 def explode_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed match of each chosen monthly feed."""
     return _replay(spark, root).fixtures
 
 
 def feed_key_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and JSON types of fixture elements across all feeds."""
     return ff.feed_key_inventory(_replay(spark, root).fixtures)
 
 
 def build_monthly_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly fixture table: every feed key but incidents and bets as a column."""
     r = _replay(spark, root)
     columns = ff.monthly_columns(ff.feed_key_inventory(r.fixtures))
     return ff.build_monthly_matches(r.fixtures, columns)
 
 
 def build_season_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed match routed to its storage path, live-page URL, month and season."""
     return _replay(spark, root).season_matches_all
 
 
 def new_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months each run would store per season under the three storage modes."""
     return _replay(spark, root).new_months()
 
 
 def matches_step(spark: SparkSession, root: str) -> DataFrame:
+    """Season-match rows each run stores for the months it keeps."""
     return _replay(spark, root).matches_step.drop("run_key")
 
 
 def rescheduled_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Matches listed under more than one month."""
     return ff.rescheduled_matches(_replay(spark, root).season_matches_all)
 
 
 def missing_month_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Planned season months with no captured fixture feed yet."""
     return reports.missing_month_feeds(_replay(spark, root))
 
 
 def latest_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """One current fixture row per match id, the newest stored row winning."""
     return reports.latest_fixtures(_replay(spark, root))
 
 
 def kickoff_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored matches whose kick-off text changed from one stored row to the next."""
     return reports.kickoff_changes(_replay(spark, root))
 
 
@@ -190,87 +224,108 @@ _WORK = ["run_id", "match_id", "match_path", "match_url", "date", "season_id"]
 
 
 def match_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the stored matches of its tournament's stored seasons."""
     return _replay(spark, root).match_worklist.select(*_WORK)
 
 
 def worklist_by_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """Work lists of runs scoped to a month range."""
     return _replay(spark, root).worklist_for("range").select(*_WORK)
 
 
 def worklist_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Work lists of runs scoped to one season."""
     return _replay(spark, root).worklist_for("season").select(*_WORK)
 
 
 def worklist_by_match(spark: SparkSession, root: str) -> DataFrame:
+    """Work lists of runs scoped to one match."""
     return _replay(spark, root).worklist_for("match").select(*_WORK)
 
 
 def attach_start_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each work-list match with its kick-off text as stored up to the run."""
     r = _replay(spark, root)
     return r.attach_start_time(r.match_worklist).select("run_id", "match_path", "match_id", "starttime")
 
 
 def filter_played_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each work-list match was played by the run's clock, or has a malformed kick-off."""
     return reports.filter_played_matches(_replay(spark, root))
 
 
 def list_stored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Matches with a stored events.json document, from the store listing."""
     return _listed(Inputs.load(spark, root).object_listing)
 
 
 def pending_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the played, scoped matches with no stored document (or all played ones when forced)."""
     return _replay(spark, root).pending_matches().select(*_WORK, "starttime")
 
 
 def extract_embedded_script(spark: SparkSession, root: str) -> DataFrame:
+    """The match payload of each captured live page, or why there is none."""
     return lp.extract_embedded_script(_replay(spark, root).pages(LIVE))
 
 
 def parse_embedded_json(spark: SparkSession, root: str) -> DataFrame:
+    """The match document read from each payload, or bad_json."""
     return lp.parse_embedded_json(lp.extract_embedded_script(_replay(spark, root).pages(LIVE)))
 
 
 def match_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each pending match with the live page used and its document or failure reason."""
     return reports.match_documents(_replay(spark, root))
 
 
 def classify_match_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Exactly one outcome (status, reason) per scoped work-list match of every run."""
     return _replay(spark, root).classified.select("run_id", "match_path", "match_id", "status", "reason")
 
 
 def events_step(spark: SparkSession, root: str) -> DataFrame:
+    """Match documents each run saves."""
     return _replay(spark, root).events_step().drop("run_key")
 
 
 def scrape_runs_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row per scoped work-list match per run (the scrape_runs table)."""
     return reports.scrape_runs_audit(_replay(spark, root))
 
 
 def document_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every match path holding a document after all runs, with its origin."""
     return reports.document_index(_replay(spark, root))
 
 
 def season_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: matches stored, pending, not yet played or with unreadable kick-off."""
     return reports.season_coverage(_replay(spark, root))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Items found, saved, skipped and failed per run and step."""
     return reports.run_summary(_replay(spark, root))
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Captured items extraction cannot use, each with a reason."""
     return reports.rejected_rows(_replay(spark, root))
 
 
 def restart_run(spark: SparkSession, root: str) -> DataFrame:
+    """Runs submitted more than once: the attempt kept and the captures it replaces."""
     return reports.restart_run(_replay(spark, root))
 
 
 def approx_distinct_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct response URLs per tournament and step."""
     return reports.approx_distinct_urls(_replay(spark, root))
 
 
 def approx_body_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Body-length percentiles per step and page kind."""
     return reports.approx_body_size_quantiles(_replay(spark, root))
 
 
