@@ -73,11 +73,12 @@ def attach_response_bodies(selected: DataFrame, bodies: DataFrame) -> DataFrame:
     """Selected responses with their body; a response whose body is gone is dropped.
 
     Request ids recur across captures, so both keys must match. Exact repeated
-    body rows are removed after the join, on the join's own partitioning.
+    body rows are removed after the join on a key that includes the join key,
+    so a shuffled join's partitioning serves the de-duplication too.
     """
     return (
         selected.join(usable_bodies(bodies), BODY_KEY)
-        .dropDuplicates(["capture_id", "seq"])
+        .dropDuplicates([*BODY_KEY, "seq"])
         .select("capture_id", "seq", "request_id", "url", "kind", "body")
     )
 
@@ -99,7 +100,7 @@ def first_response(selected: DataFrame, bodies: DataFrame) -> DataFrame:
     )
     return (
         winners.join(usable_bodies(bodies), BODY_KEY)
-        .dropDuplicates(["capture_id", "kind", "url"])
+        .dropDuplicates([*BODY_KEY, "kind", "url"])
         .select("capture_id", "kind", "url", "seq", "request_id", "body")
     )
 
