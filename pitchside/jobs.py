@@ -26,8 +26,14 @@ from pitchside.streaming import jobs as st
 CAPTURE_COLUMNS = ["capture_id", "run_id", "attempt", "step", "visited_url", "captured_at"]
 
 
-def _replay(spark: SparkSession, root: str) -> Replay:
-    return Replay(Inputs.load(spark, root))
+SEASONS_ONLY = frozenset({SEASON_PAGE})
+FEEDS_ONLY = frozenset({FEED})
+SEASONS_AND_FEEDS = frozenset({SEASON_PAGE, FEED})
+
+
+def _replay(spark: SparkSession, root: str, page_kinds: frozenset[str] | None = None) -> Replay:
+    """The replay of all runs; ``page_kinds`` limits which captured pages are parsed."""
+    return Replay(Inputs.load(spark, root), page_kinds=page_kinds)
 
 
 def _capture_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -105,17 +111,17 @@ def capture_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_season_options(spark: SparkSession, root: str) -> DataFrame:
     """Each option of the first seasons dropdown of every season page: value and trimmed label."""
-    return _replay(spark, root).season_options
+    return _replay(spark, root, SEASONS_ONLY).season_options
 
 
 def parse_season_options(spark: SparkSession, root: str) -> DataFrame:
     """Season id and start year of each option; seasons from 2013 on are kept, unreadable ones flagged."""
-    return _replay(spark, root).parsed_options.drop("label")
+    return _replay(spark, root, SEASONS_ONLY).parsed_options.drop("label")
 
 
 def build_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Season records (URL, tournament and season prefixes) from the kept options of each season page."""
-    return _replay(spark, root).built_seasons
+    return _replay(spark, root, SEASONS_ONLY).built_seasons
 
 
 def run_entry_point(spark: SparkSession, root: str) -> DataFrame:
@@ -125,33 +131,33 @@ def run_entry_point(spark: SparkSession, root: str) -> DataFrame:
 
 def seasons_step(spark: SparkSession, root: str) -> DataFrame:
     """Season rows each run stores: new to its tournament, or all when forced."""
-    return _replay(spark, root).seasons_step.drop("run_key")
+    return _replay(spark, root, SEASONS_ONLY).seasons_step.drop("run_key")
 
 
 def new_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Seasons each run would store under the incremental, skip_if_present and force modes."""
-    return _replay(spark, root).new_seasons()
+    return _replay(spark, root, SEASONS_ONLY).new_seasons()
 
 
 def select_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Per run, the stored seasons of its tournament the matches step works on."""
-    return _replay(spark, root).select_seasons.select(
+    return _replay(spark, root, SEASONS_ONLY).select_seasons.select(
         "run_id", "id", "tournament_name", "url", "season_prefix", "start_year")
 
 
 def flag_current_season(spark: SparkSession, root: str) -> DataFrame:
     """Per run, whether each selected season has the numerically largest id."""
-    return _replay(spark, root).flag_current_season()
+    return _replay(spark, root, SEASONS_ONLY).flag_current_season()
 
 
 def latest_seasons(spark: SparkSession, root: str) -> DataFrame:
     """One current row per tournament season from all stored season rows."""
-    return reports.latest_seasons(_replay(spark, root))
+    return reports.latest_seasons(_replay(spark, root, SEASONS_ONLY))
 
 
 def season_month_plan(spark: SparkSession, root: str) -> DataFrame:
     """Months whose fixture feeds should be captured for each known season."""
-    return reports.season_month_plan(_replay(spark, root))
+    return reports.season_month_plan(_replay(spark, root, SEASONS_ONLY))
 
 
 # ---- matches -----------------------------------------------------------------
@@ -168,54 +174,54 @@ def dedupe_month_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """One row per listed match of each chosen monthly feed."""
-    return _replay(spark, root).fixtures
+    return _replay(spark, root, FEEDS_ONLY).fixtures
 
 
 def feed_key_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Keys and JSON types of fixture elements across all feeds."""
-    return ff.feed_key_inventory(_replay(spark, root).fixtures)
+    return ff.feed_key_inventory(_replay(spark, root, FEEDS_ONLY).fixtures)
 
 
 def build_monthly_matches(spark: SparkSession, root: str) -> DataFrame:
     """The monthly fixture table: every feed key but incidents and bets as a column."""
-    r = _replay(spark, root)
+    r = _replay(spark, root, FEEDS_ONLY)
     columns = ff.monthly_columns(ff.feed_key_inventory(r.fixtures))
     return ff.build_monthly_matches(r.fixtures, columns)
 
 
 def build_season_matches(spark: SparkSession, root: str) -> DataFrame:
     """Each listed match routed to its storage path, live-page URL, month and season."""
-    return _replay(spark, root).season_matches_all
+    return _replay(spark, root, FEEDS_ONLY).season_matches_all
 
 
 def new_months(spark: SparkSession, root: str) -> DataFrame:
     """Months each run would store per season under the three storage modes."""
-    return _replay(spark, root).new_months()
+    return _replay(spark, root, SEASONS_AND_FEEDS).new_months()
 
 
 def matches_step(spark: SparkSession, root: str) -> DataFrame:
     """Season-match rows each run stores for the months it keeps."""
-    return _replay(spark, root).matches_step.drop("run_key")
+    return _replay(spark, root, SEASONS_AND_FEEDS).matches_step.drop("run_key")
 
 
 def rescheduled_matches(spark: SparkSession, root: str) -> DataFrame:
     """Matches listed under more than one month."""
-    return ff.rescheduled_matches(_replay(spark, root).season_matches_all)
+    return ff.rescheduled_matches(_replay(spark, root, FEEDS_ONLY).season_matches_all)
 
 
 def missing_month_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Planned season months with no captured fixture feed yet."""
-    return reports.missing_month_feeds(_replay(spark, root))
+    return reports.missing_month_feeds(_replay(spark, root, SEASONS_AND_FEEDS))
 
 
 def latest_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """One current fixture row per match id, the newest stored row winning."""
-    return reports.latest_fixtures(_replay(spark, root))
+    return reports.latest_fixtures(_replay(spark, root, SEASONS_AND_FEEDS))
 
 
 def kickoff_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stored matches whose kick-off text changed from one stored row to the next."""
-    return reports.kickoff_changes(_replay(spark, root))
+    return reports.kickoff_changes(_replay(spark, root, SEASONS_AND_FEEDS))
 
 
 # ---- events ------------------------------------------------------------------
@@ -225,33 +231,33 @@ _WORK = ["run_id", "match_id", "match_path", "match_url", "date", "season_id"]
 
 def match_worklist(spark: SparkSession, root: str) -> DataFrame:
     """Per run, the stored matches of its tournament's stored seasons."""
-    return _replay(spark, root).match_worklist.select(*_WORK)
+    return _replay(spark, root, SEASONS_AND_FEEDS).match_worklist.select(*_WORK)
 
 
 def worklist_by_date_range(spark: SparkSession, root: str) -> DataFrame:
     """Work lists of runs scoped to a month range."""
-    return _replay(spark, root).worklist_for("range").select(*_WORK)
+    return _replay(spark, root, SEASONS_AND_FEEDS).worklist_for("range").select(*_WORK)
 
 
 def worklist_by_season(spark: SparkSession, root: str) -> DataFrame:
     """Work lists of runs scoped to one season."""
-    return _replay(spark, root).worklist_for("season").select(*_WORK)
+    return _replay(spark, root, SEASONS_AND_FEEDS).worklist_for("season").select(*_WORK)
 
 
 def worklist_by_match(spark: SparkSession, root: str) -> DataFrame:
     """Work lists of runs scoped to one match."""
-    return _replay(spark, root).worklist_for("match").select(*_WORK)
+    return _replay(spark, root, SEASONS_AND_FEEDS).worklist_for("match").select(*_WORK)
 
 
 def attach_start_time(spark: SparkSession, root: str) -> DataFrame:
     """Each work-list match with its kick-off text as stored up to the run."""
-    r = _replay(spark, root)
+    r = _replay(spark, root, SEASONS_AND_FEEDS)
     return r.attach_start_time(r.match_worklist).select("run_id", "match_path", "match_id", "starttime")
 
 
 def filter_played_matches(spark: SparkSession, root: str) -> DataFrame:
     """Whether each work-list match was played by the run's clock, or has a malformed kick-off."""
-    return reports.filter_played_matches(_replay(spark, root))
+    return reports.filter_played_matches(_replay(spark, root, SEASONS_AND_FEEDS))
 
 
 def list_stored_documents(spark: SparkSession, root: str) -> DataFrame:

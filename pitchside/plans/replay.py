@@ -99,10 +99,14 @@ class Replay:
     of them plans each once.
     """
 
-    def __init__(self, inputs: Inputs, site_root: str = DEFAULT_SITE_ROOT, min_year: int = sp.MIN_START_YEAR):
+    def __init__(self, inputs: Inputs, site_root: str = DEFAULT_SITE_ROOT, min_year: int = sp.MIN_START_YEAR,
+                 page_kinds: frozenset[str] | None = None):
         self.inputs = inputs
         self.site_root = site_root
         self.min_year = min_year
+        # Page kinds whose bodies are read and parsed; None means all of them.
+        # A job that needs only season pages or feeds never touches live pages.
+        self.page_kinds = page_kinds
 
     # ---- runs and captures -------------------------------------------------
 
@@ -153,9 +157,14 @@ class Replay:
     @cached_property
     def parsed_pages(self) -> DataFrame:
         """Every winning page reduced to its extracted parts; bodies are read once here."""
-        return materialize(pg.parse_pages(self.first_responses), "parsed_pages")
+        pages = self.first_responses
+        if self.page_kinds is not None:
+            pages = pages.where(F.col("kind").isin(*sorted(self.page_kinds)))
+        return materialize(pg.parse_pages(pages), "parsed_pages")
 
     def parsed(self, kind: str) -> DataFrame:
+        if self.page_kinds is not None and kind not in self.page_kinds:
+            raise ValueError(f"page kind {kind!r} was not requested for this replay")
         return self.parsed_pages.where(F.col("kind") == kind)
 
     # ---- seasons -------------------------------------------------------------

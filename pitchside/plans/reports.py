@@ -306,7 +306,7 @@ def approx_distinct_urls(r: Replay, rsd: float = 0.01) -> DataFrame:
     """
     from pitchside.operators.network_log import response_urls
     urls = response_urls(r.inputs.network_log).select("capture_id", "url")
-    caps = r.capture_runs.select("capture_id", "step", "tournament_name")
+    caps = r.capture_runs.where(F.col("tournament_name").isNotNull()).select("capture_id", "step", "tournament_name")
     return (
         urls.join(caps, "capture_id")
         .groupBy("tournament_name", "step")
