@@ -38,19 +38,25 @@ def valid_at(version_key: Column, valid_to: Column, at: Column) -> Column:
 def global_rank(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
     """1-based rank of every row by ``order`` without funnelling rows into one task.
 
-    Rows are range-partitioned by the order, ranked within their partition,
-    and shifted by the row count of all earlier partitions. Only the
-    per-partition counts (one row per partition) meet in one place.
+    Rows are range-partitioned and sorted by the order; inside a partition,
+    ``monotonically_increasing_id`` numbers rows in that sorted order (its low
+    bits are the row's position), so no window or second shuffle is needed.
+    Each row is then shifted by the row count of all earlier partitions; only
+    the per-partition counts (one row per partition) meet in one place.
+    ``order`` must identify rows uniquely for ranks to be deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    ranged = materialize(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33)),
+        "ranked")
     counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_local") + F.col("_offset") + 1)
         .drop("_part", "_local", "_offset")
     )

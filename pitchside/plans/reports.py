@@ -22,7 +22,8 @@ def run_entry_point(r: Replay) -> DataFrame:
     ranked = global_rank(r.runs.drop("run_key"), ["as_of", "run_id"], "run_order")
     return ranked.select("run_id", "attempt", "as_of", "tournament_name", "tournament_url", "known",
                          "scope", "range_from", "range_to", "season", "match",
-                         "force_seasons", "force_matches", "force_events", "run_order")
+                         "force_seasons", "force_matches", "force_events",
+                         F.col("run_order").cast("int").alias("run_order"))
 
 
 def latest_seasons(r: Replay) -> DataFrame:
