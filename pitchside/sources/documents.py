@@ -9,6 +9,9 @@ The root must be a folder every executor can reach (a shared mount).
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
@@ -69,6 +72,8 @@ def write_match_documents(df: DataFrame, root: str) -> None:
     Rows must hold one document per match_path.
     """
     spark = df.sparkSession
+    # Ship the writer classes with the job, so executors need no installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(MatchDocumentSource)
     (df.select("match_path", "document").write.format(FORMAT_NAME)
      .mode("append").option("path", root).save())
