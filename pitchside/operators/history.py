@@ -45,10 +45,11 @@ def global_rank(df: DataFrame, order: list[str], name: str, partitions: int | No
     the per-partition counts (one row per partition) meet in one place.
     ``order`` must identify rows uniquely for ranks to be deterministic.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a fixed count, adaptive execution sizes the range partitions; the
+    # partition id and the row id both follow the final partitions.
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = materialize(
-        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        spread.sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33)),
         "ranked")
