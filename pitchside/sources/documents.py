@@ -71,6 +71,9 @@ def write_match_documents(df: DataFrame, root: str) -> None:
 
     Rows must hold one document per match_path.
     """
+    if "://" in root and not root.startswith("file:"):
+        raise ValueError(f"documents are written with file calls; mount {root} as a shared folder")
+    root = _local_root(root)
     spark = df.sparkSession
     # Ship the writer classes with the job, so executors need no installed package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,6 +83,9 @@ def write_match_documents(df: DataFrame, root: str) -> None:
 
 
 def _local_root(root: str) -> str:
+    """A local path from a path or a ``file:`` URI."""
+    if root.startswith("file://"):
+        return root[len("file://"):]
     return root[len("file:"):] if root.startswith("file:") else root
 
 

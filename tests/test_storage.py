@@ -76,3 +76,11 @@ def test_documents_are_written_under_their_paths(spark):
     listed = {r.match_path: r.document for r in docs.list_document_files(spark, root, with_content=True).collect()}
     assert listed == {"t/1/202501/10": '{"matchId": 10, "v": 2}', rows[1][0]: rows[1][1]}
     assert not [f for f in os.listdir(Path(root, "t/1/202501/10")) if ".tmp-" in f]
+
+
+def test_document_root_may_be_a_file_uri(spark):
+    root = scratch_path(spark, "documents")
+    rows = spark.createDataFrame([("t/1/202501/12", '{"matchId": 12}')], "match_path string, document string")
+    docs.write_match_documents(rows, "file:" + root)
+    assert Path(root, "t/1/202501/12/events.json").read_text() == '{"matchId": 12}'
+    assert [r.match_path for r in docs.list_document_files(spark, "file:" + root).collect()] == ["t/1/202501/12"]
