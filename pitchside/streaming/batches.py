@@ -39,9 +39,17 @@ def append_new(batch: DataFrame, batch_id: int, path: str, key: list[str]) -> Da
     rows = batch.dropDuplicates(key)
     prior = stored_batches(spark, path, rows.schema)
     if prior is not None:
-        earlier = prior.where(F.col(BATCH) < batch_id).select(*key).distinct()
-        rows = rows.join(earlier, key, "left_anti")
-    overwrite_batch(rows, batch_id, path)
+        earlier = prior.where(F.col(BATCH) < batch_id)
+        # Only earlier rows within this batch's range of the leading key can
+        # match; the range reaches the Parquet reader, whose row-group
+        # statistics then skip most of the history.
+        low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
+        if low is None:
+            earlier = earlier.limit(0)
+        else:
+            earlier = earlier.where(F.col(key[0]).between(low, high))
+        rows = rows.join(earlier.select(*key).distinct(), key, "left_anti")
+    overwrite_batch(rows.sortWithinPartitions(*key), batch_id, path)
     return stored_batches(spark, path, rows.schema).where(F.col(BATCH) == batch_id).drop(BATCH)
 
 
