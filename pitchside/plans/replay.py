@@ -407,8 +407,10 @@ class Replay:
     def _visit_outcomes(self) -> DataFrame:
         """Played scoped rows with their visit outcome (no document text)."""
         visits = self.match_visits.select("run_id", "match_url", "capture_id", "url", "reason")
-        return self.played_scoped.join(visits, ["run_id", "match_url"], "left").withColumn(
-            "reason", F.coalesce("reason", F.when(F.col("capture_id").isNull(), F.lit("no_response"))))
+        return materialize(
+            self.played_scoped.join(visits, ["run_id", "match_url"], "left").withColumn(
+                "reason", F.coalesce("reason", F.when(F.col("capture_id").isNull(), F.lit("no_response")))),
+            "visit_outcomes")
 
     @cached_property
     def first_saved(self) -> DataFrame:
