@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import bpe, exact_dedup
+from pitchside.llm import bpe, exact_dedup, mixing, secret_scan, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -32,3 +32,29 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: which row of its text stays, and how many rows share the text."""
     return exact_dedup.text_copies(_read(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to the weights of their sources: words taken from each document."""
+    drawn = mixing.draw(_read(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the fixed shapes, and all spans as text."""
+    found = secret_scan.scan(_read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    fixed = F.filter("secrets", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+#: Which parts of the web are left out, and which are let in again.
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the address of every page by the rules on hosts and paths."""
+    pages = _read(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
