@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import bpe, exact_dedup, mixing, secret_scan, url_filter
+from pitchside.llm import bpe, exact_dedup, mixing, secret_scan, simhash, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,3 +58,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the address of every page by the rules on hosts and paths."""
     pages = _read(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and group those whose fingerprints differ in two bits at most."""
+    found = simhash.near_copies(_read(spark, folder, "documents"), shingle=3, max_distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
