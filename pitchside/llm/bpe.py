@@ -17,6 +17,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -34,7 +35,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Encoded chunks that a worker remembers, and the longest chunk worth remembering.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 150_000
 MAX_REMEMBERED_CHARS = 60
 
 
@@ -45,34 +46,17 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class ByteBpe:
-    """A byte-level BPE vocabulary; built from the JSON text of a ``tokenizers`` file."""
-
-    def __init__(self, definition: str):
-        self.definition = definition
-        self._ready = False
-
-    @classmethod
-    def from_file(cls, path: str) -> ByteBpe:
-        with open(path, encoding="utf-8") as file:
-            return cls(file.read())
-
-    def __getstate__(self):
-        return {"definition": self.definition, "_ready": False}
+class Encoder:
+    """The tables that encoding needs: merges, the vocabulary's automaton, and remembered results."""
 
-    def _prepare(self) -> None:
-        """Build the tables on first use: once in each worker, not once in each task."""
-        spec = json.loads(self.definition)
+    def __init__(self, spec: dict, bytes_of: dict[int, bytes]):
         model, before = spec["model"], spec.get("pre_tokenizer") or {}
         if model["type"] != "BPE" or before.get("type") != "ByteLevel" or before.get("add_prefix_space") \
                 or spec.get("normalizer") or model.get("ignore_merges"):
             raise ValueError("only plain byte-level BPE vocabularies are supported")
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError("added tokens that take in their surroundings are not supported")
-        letters = _byte_letters()
-        raw = {token: bytes(letters[c] for c in token) for token in model["vocab"]}
-        self.bytes_of = {i: raw[token] for token, i in model["vocab"].items()}
-        self.made_at = dict.fromkeys(self.bytes_of, -1)  # the merge that makes a token; -1 for single bytes
+        self.made_at = dict.fromkeys(model["vocab"].values(), -1)  # the merge that makes a token; -1 for single bytes
         self.halves, self.merge_at = {}, {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -81,19 +65,17 @@ class ByteBpe:
             if self.made_at[whole] < 0:
                 self.made_at[whole], self.halves[whole] = rank, pair
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.pieces = regex.compile(PIECES)
-        self.compatible: dict[int, bool] = {}
+        self.length_of = {i: len(b) for i, b in bytes_of.items()}
         self.automaton = ahocorasick.Automaton()
-        for token, i in sorted(model["vocab"].items(), key=lambda x: self.made_at[x[1]]):
+        for i in model["vocab"].values():
             if self._whole(i):
-                self.automaton.add_word(raw[token].decode("latin-1"), i)
+                self.automaton.add_word(bytes_of[i].decode("latin-1"), i)
         self.automaton.make_automaton()
-        self.length_of = {i: len(b) for i, b in self.bytes_of.items()}
+        self.compatible: dict[int, bool] = {}
         self.remembered: dict[str, bytes] = {}
-        self._ready = True
 
     def _whole(self, token: int) -> bool:
         """Whether the merges turn a token's own bytes into that token."""
@@ -156,10 +138,8 @@ class ByteBpe:
             out.append(ids)
         return out
 
-    def encode_packed(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
-        if not self._ready:
-            self._prepare()
         if self.special_split is None or not any(s in text for s in self.special):
             return b"".join(self._encode_plain(text))
         out = []
@@ -167,13 +147,40 @@ class ByteBpe:
             out += [np.int32(self.special[part]).tobytes()] if i % 2 else self._encode_plain(part)
         return b"".join(out)
 
+
+class ByteBpe:
+    """A byte-level BPE vocabulary, given as the JSON text of a ``tokenizers`` file.
+
+    Its tables are built on first use: once in each worker, and only those that it needs.
+    """
+
+    def __init__(self, definition: str):
+        self.definition = definition
+
+    @classmethod
+    def from_file(cls, path: str) -> ByteBpe:
+        with open(path, encoding="utf-8") as file:
+            return cls(file.read())
+
+    def __getstate__(self):
+        return {"definition": self.definition}
+
+    @cached_property
+    def bytes_of(self) -> dict[int, bytes]:
+        """What each token stands for, special tokens included."""
+        spec, letters = json.loads(self.definition), _byte_letters()
+        return ({i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+                | {t["id"]: t["content"].encode() for t in spec["added_tokens"]})
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(json.loads(self.definition), self.bytes_of)
+
     def encode(self, text: str) -> list[int]:
-        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
+        return np.frombuffer(self.encoder.encode(text), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that are no valid UTF-8 become U+FFFD."""
-        if not self._ready:
-            self._prepare()
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
@@ -186,9 +193,9 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = shared.value
+        encoder = shared.value.encoder
         for texts in batches:
-            packed = [bpe.encode_packed(x or "") for x in texts.to_pylist()]
+            packed = [encoder.encode(x or "") for x in texts.to_pylist()]
             yield list_array(np.frombuffer(b"".join(packed), np.int32), [len(p) // 4 for p in packed], pa.int32())
 
     return docs.withColumn(ids, to_ids(text))
