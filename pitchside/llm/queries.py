@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import bpe, exact_dedup, mixing, secret_scan, simhash, url_filter
+from pitchside.llm import bpe, exact_dedup, mixing, secret_scan, simhash, toxicity, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -64,3 +64,16 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and group those whose fingerprints differ in two bits at most."""
     found = simhash.near_copies(_read(spark, folder, "documents"), shingle=3, max_distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _id_remainder(parts: int) -> Column:
+    """A stable part, from 0, of each document: the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a third of the labels is held out from learning."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _read(spark, folder, "labels").where(_id_remainder(3) != 1))
+    return toxicity.add_score(docs, model, score="score").select(
+        "doc_id", (_id_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
