@@ -103,6 +103,27 @@ def _is_drawn(doc_id: str) -> Column:
                       | ((F.col("rank") == F.col("last_rank")) & (F.col(doc_id) <= F.col("last_id"))), F.lit(False))
 
 
+def _take(rows: DataFrame, shares: DataFrame, seed: int, doc_id: str = "doc_id") -> DataFrame:
+    """Add each row's share of its source and ``copies``, how often the mix takes it. No row moves."""
+    extra = _is_drawn(doc_id) | F.coalesce(F.col(doc_id) == F.col("closing_id"), F.lit(False))
+    return (_by_source(rows, shares).withColumn("rank", _rank(doc_id, "chance", seed))
+            .withColumn("copies", F.col("whole") + extra.cast("long")))
+
+
+def _shares(sizes: DataFrame, weights: Sequence[float], share: float, most: float, seed: int) -> DataFrame:
+    """One row per source: its target, the whole copies of all its documents, and its borders in the draw."""
+    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "totals")
+    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = materialize(
+        source_targets(totals, weights, share, most).withColumn("whole", F.floor(ratio + 1e-12))
+        .withColumn("chance", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
+        .withColumn("chance", F.when(F.col("chance") > 1e-9, F.col("chance")).otherwise(0.0)), "targets")
+    ranked = _by_source(sizes, targets).withColumn("rank", _rank("doc_id", "chance", seed))
+    borders = _borders(ranked.select("doc_id", "source", "size", "chance", "rank"), targets)
+    return materialize(targets.join(borders, targets["source"].eqNullSafe(borders["source"]), "left")
+                       .select(targets["*"], "last_rank", "last_id", "closing_id"), "shares")
+
+
 def draw(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
          seed: int = 1, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """How often the mix takes each document: doc_id, source, size, source_size, target, copies.
@@ -112,16 +133,18 @@ def draw(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1
     """
     sizes = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                                     word_count(text).alias("size")), "sizes")
-    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "totals")
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = materialize(
-        source_targets(totals, weights, share, most).withColumn("whole", F.floor(ratio + 1e-12))
-        .withColumn("chance", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
-        .withColumn("chance", F.when(F.col("chance") > 1e-9, F.col("chance")).otherwise(0.0)), "targets")
-    ranked = _by_source(sizes, targets).withColumn("rank", _rank("doc_id", "chance", seed))
-    borders = materialize(_borders(ranked.select("doc_id", "source", "size", "chance", "rank"), targets), "borders")
-    key = fresh_name("source")
-    drawn = (ranked.join(borders.withColumnRenamed("source", key), F.col("source").eqNullSafe(F.col(key)), "left")
-             .withColumn("extra", _is_drawn("doc_id") | F.coalesce(F.col("doc_id") == F.col("closing_id"), F.lit(False))))
-    return drawn.select("doc_id", "source", "size", "source_size", "target",
-                        (F.col("whole") + F.col("extra").cast("long")).alias("copies"))
+    return _take(sizes, _shares(sizes, weights, share, most, seed), seed).select(
+        "doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
+        seed: int = 1, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """The mixed corpus: every row as often as ``draw`` takes it, with all its columns."""
+    sizes = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
+                                    word_count(text).alias("size")), "sizes")
+    whole_row = fresh_name("row")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias(whole_row),
+                       F.col(doc_id).alias("doc_id"), F.col(source).alias("source"))
+    return (_take(rows, _shares(sizes, weights, share, most, seed), seed)
+            .select(whole_row, F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
+            .select(f"{whole_row}.*"))
