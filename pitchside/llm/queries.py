@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import bpe, exact_dedup, mixing, secret_scan, simhash, toxicity, url_filter
+from pitchside.llm import bpe, exact_dedup, hmm, mixing, secret_scan, simhash, toxicity, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -77,3 +77,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, _read(spark, folder, "labels").where(_id_remainder(3) != 1))
     return toxicity.add_score(docs, model, score="score").select(
         "doc_id", (_id_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a language model trained on four fifths of them."""
+    return hmm.score(_read(spark, folder, "documents"), held_out=_id_remainder(5) == 1)
