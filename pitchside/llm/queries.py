@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import bpe, exact_dedup, hmm, mixing, secret_scan, simhash, toxicity, url_filter
+from pitchside.llm import bpe, exact_dedup, hmm, mixing, secret_scan, simhash, suffix_dedup, toxicity, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -82,3 +82,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a language model trained on four fifths of them."""
     return hmm.score(_read(spark, folder, "documents"), held_out=_id_remainder(5) == 1)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the strings of 100 bytes that start earlier, too: sizes and a digest of what is left."""
+    cut = suffix_dedup.remove_repeats(_read(spark, folder, "documents"), length=100)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
