@@ -16,7 +16,6 @@ from pyspark.sql import SparkSession
 
 from pitchside import jobs
 from pitchside.plans.ingest import incremental_ingest
-from pitchside.plans.replay import Replay
 from pitchside.session import build_session
 from pitchside.sources.inputs import Inputs
 
@@ -44,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         spark = SparkSession.builder.appName("pitchside").getOrCreate()
     if args.command == "ingest":
-        incremental_ingest(Replay(Inputs.load(spark, args.tables)), args.out).show(truncate=False)
+        incremental_ingest(Inputs.load(spark, args.tables), args.out).show(truncate=False)
     else:
         getattr(jobs, args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 

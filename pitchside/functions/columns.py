@@ -47,8 +47,8 @@ def digits_id(text: Column) -> Column:
 
 
 def blank_to_null(text: Column) -> Column:
-    """Trimmed text, with empty strings as null."""
-    trimmed = F.trim(text)
+    """Text without white space at its ends, with nothing left as null."""
+    trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     return F.when(trimmed != "", trimmed)
 
 

@@ -6,6 +6,9 @@ Every job takes ``(spark, root)``, where ``root`` holds the input tables as
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +19,15 @@ from pitchside.operators import network_log as nl
 from pitchside.operators import responses as rs
 from pitchside.plans import reports
 from pitchside.plans.replay import Replay, list_stored_documents as _listed
-from pitchside.plans.ingest import incremental_ingest as _ingest
+from pitchside.plans import ingest, standings
 from pitchside.session import scratch_path
 from pitchside.sources import documents as docs
 from pitchside.sources import tables
 from pitchside.sources.inputs import Inputs, read_table, table_source
 from pitchside.streaming import jobs as st
 
+# Runs from here on count as new in ``ingest_new_runs``.
+NEW_RUNS_FROM = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
 CAPTURE_COLUMNS = ["capture_id", "run_id", "attempt", "step", "visited_url", "captured_at"]
 
 
@@ -369,16 +374,13 @@ def write_run_partition(spark: SparkSession, root: str) -> DataFrame:
 
 def sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
     """Tournaments looked up by bound name through SQL over the registered views."""
-    from pitchside.plans.ingest import STORED_SCHEMAS
     tournaments = Inputs.load(spark, root).tournaments
-    store = tables.StoredTables(spark, scratch_path(spark, "stored"), STORED_SCHEMAS,
+    store = tables.StoredTables(spark, scratch_path(spark, "stored"), ingest.STORED_SCHEMAS,
                                 extra={"tournaments": tournaments})
-    names = tables.bound_values(tournaments, "tournament_name")
-    return store.read_sql(
-        "SELECT tournament_name, tournament_url FROM tournaments "
-        "WHERE array_contains(:names, tournament_name)",
-        args={"names": F.array(*[F.lit(n) for n in names])},
-    )
+    query = "SELECT tournament_name, tournament_url FROM tournaments WHERE tournament_name = :name"
+    names = [row.tournament_name for row in tournaments.select("tournament_name").collect()]  # a fixed, small table
+    found = [store.read_sql(query, {"name": name}) for name in names]
+    return reduce(DataFrame.unionByName, found, tournaments.select("tournament_name", "tournament_url").limit(0))
 
 
 def write_match_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -393,7 +395,29 @@ def write_match_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     """All runs replayed and stored; rows per stored table and run."""
-    return _ingest(_replay(spark, root), scratch_path(spark, "ingest"))
+    return ingest.incremental_ingest(Inputs.load(spark, root), scratch_path(spark, "ingest"))
+
+
+def ingest_new_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What the runs from May 2025 on add to a store that holds all earlier ones.
+
+    The earlier runs are ingested first. The later ones then start from the
+    stored tables and documents, and read only their own captures.
+    """
+    inputs, store = Inputs.load(spark, root), scratch_path(spark, "ingest")
+    ingest.ingest_runs(inputs, store, before=NEW_RUNS_FROM)
+    added = ingest.ingest_runs(inputs, store)
+    if added is None:
+        return spark.createDataFrame([], "run_id string, item string, path string, created_ts timestamp")
+    return ingest.added_items(added)
+
+
+def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Each season's league table, by SQL over the stored monthly fixtures and their feed columns."""
+    r, store = _replay(spark, root, SEASONS_AND_FEEDS), scratch_path(spark, "stored")
+    tables.write_run_partition(ingest.monthly_rows(r), store, "monthly_matches")
+    stored = tables.StoredTables(spark, store, {"monthly_matches": standings.MONTHLY_WITH_SCORES})
+    return stored.read_sql(standings.SEASON_STANDINGS)
 
 
 # ---- streaming -------------------------------------------------------------------

@@ -7,6 +7,8 @@ on small strings and the body is parsed once.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from pitchside.functions.columns import last_segment, month_key
 FEED_SHAPE = "struct<tournaments: array<struct<matches: array<string>>>>"
 # Keys of a fixture element that the monthly table leaves out.
 DROPPED_KEYS = ("incidents", "bets")
+# Columns that the monthly table has whatever the feeds hold.
+FIXED_COLUMNS = frozenset({"id", "starttime", "capture_id", "date", "season_id", "pos", "run_id", "created_ts"})
 JSON_TYPES = ("null", "boolean", "integer", "float", "string", "array", "object")
 
 
@@ -136,29 +140,36 @@ def _column_type(types: set[str]) -> str:
     return "string"
 
 
-def monthly_columns(inventory: DataFrame) -> dict[str, str]:
-    """Column name -> Spark type for the monthly table, from the key inventory.
+@dataclass(frozen=True)
+class FeedColumn:
+    """A column of the monthly table: its type, and the feed keys whose values it takes."""
+
+    type: str
+    keys: tuple[str, ...]
+
+
+def monthly_columns(inventory: DataFrame) -> dict[str, FeedColumn]:
+    """The feed columns of the monthly table by name, from the key inventory.
 
     Collects one row per distinct key and type (the feed schema, not data).
-    Keys equal to a fixed column in any case are excluded.
+    Column names ignore letter case, so keys that differ only in case share a
+    column. A key that would hide a fixed column gets the prefix ``feed_``.
     """
-    fixed = {"id", "starttime", "capture_id", "date", "season_id", "pos"}
-    seen: dict[str, set[str]] = {}
+    seen: dict[str, dict[str, set[str]]] = {}
     for row in inventory.select("key", "json_type").distinct().collect():
-        if row.key in DROPPED_KEYS or row.key.lower() in fixed:
-            continue
-        seen.setdefault(row.key, set()).add(row.json_type)
-    lowered: dict[str, str] = {}
-    columns: dict[str, str] = {}
-    for key in sorted(seen):
-        if key.lower() in lowered:
-            continue
-        lowered[key.lower()] = key
-        columns[key] = _column_type(seen[key])
+        if row.key not in DROPPED_KEYS and row.key != "id" and row.key.lower() != "starttime":
+            seen.setdefault(row.key.lower(), {}).setdefault(row.key, set()).add(row.json_type)
+    columns: dict[str, FeedColumn] = {}
+    for lowered in sorted(seen, key=lambda k: (k in FIXED_COLUMNS, k)):
+        keys = tuple(sorted(seen[lowered]))
+        name, taken = keys[0], FIXED_COLUMNS | {c.lower() for c in columns}
+        while name.lower() in taken:
+            name = f"feed_{name}"
+        columns[name] = FeedColumn(_column_type(set().union(*seen[lowered].values())), keys)
     return columns
 
 
-def build_monthly_matches(fixtures: DataFrame, columns: dict[str, str]) -> DataFrame:
+def build_monthly_matches(fixtures: DataFrame, columns: dict[str, FeedColumn]) -> DataFrame:
     """The monthly fixture table: every feed key but incidents and bets as a column.
 
     Rows are never de-duplicated: a match in two feeds gives two rows.
@@ -171,13 +182,10 @@ def build_monthly_matches(fixtures: DataFrame, columns: dict[str, str]) -> DataF
     starttime = F.element_at(
         F.map_values(F.map_filter("_text", lambda k, v: F.lower(k) == "starttime")), 1)
     extra = []
-    for key, type_ in columns.items():
-        value = F.col("_text")[F.lit(key)]
-        if type_ == "string":
-            # Strings keep their text; objects and arrays keep their JSON.
-            extra.append(value.alias(key))
-        else:
-            extra.append(value.try_cast(type_).alias(key))
+    for name, column in columns.items():
+        value = F.coalesce(*(F.col("_text")[F.lit(key)] for key in column.keys))
+        # Strings keep their text; objects and arrays keep their JSON.
+        extra.append((value if column.type == "string" else value.try_cast(column.type)).alias(name))
     return base.select("capture_id", "date", "pos", "id",
                        F.when(F.size(F.map_filter("_text", lambda k, v: F.lower(k) == "starttime")) > 0,
                               starttime).alias("starttime"),

@@ -4,7 +4,7 @@ Runs are ordered by ``run_key = (as_of, run_id)``. A step stores an item in a
 run when the run is forced or no earlier run stored it; the first run that
 produces an item always stores it, so "stored before run r" is the same as
 "first produced before r". That turns the replay of every run into
-aggregates and joins: no loop over runs, and no pairing of runs with runs.
+aggregates and joins without a loop over runs.
 """
 
 from __future__ import annotations

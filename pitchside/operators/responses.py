@@ -28,8 +28,10 @@ def target_responses(log: DataFrame, captures: DataFrame, site_root: str) -> Dat
     root = site_root.rstrip("/")
     host = root.split("://", 1)[-1].split("/", 1)[0]
     # Cheap text tests before any JSON parsing: a response whose URL is on the
-    # site holds the host name and a "response" key in its message text.
-    candidates = log.where(F.col("message").contains(host) & F.col("message").contains('"response"'))
+    # site holds the host name and a "response" key in its message text, unless
+    # the message writes some of their letters as JSON escapes.
+    message = F.col("message")
+    candidates = log.where((message.contains(host) & message.contains('"response"')) | message.contains("\\u"))
     urls = response_urls(candidates).where(
         F.col("url").startswith(f"{root}/regions/")
         | F.col("url").startswith(f"{root}/tournaments/")

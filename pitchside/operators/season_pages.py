@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # First <select> whose id attribute is "seasons" (double-, single- or unquoted).
-SEASONS_SELECT = r"""(?is)<select\b[^>]*?\sid\s*=\s*(?:"seasons"|'seasons'|seasons(?=[\s/>]))[^>]*>(.*?)</select\s*>"""
+# Only the names of tags and attributes ignore letter case.
+SEASONS_SELECT = (r"""(?s)<(?i:select)\b[^>]*?\s(?i:id)\s*=\s*(?:"seasons"|'seasons'|seasons(?=[\s/>]))[^>]*>"""
+                  r"""(.*?)</(?i:select)\s*>""")
 # An <option ...> start tag and the text up to the next tag.
 OPTION = r"(?is)<option\b[^>]*>[^<]*"
 OPTION_VALUE = r"""(?is)^<option\b[^>]*?\svalue\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""

@@ -1,26 +1,35 @@
 """Incremental ingest: store what every run's seasons, matches and events steps produce.
 
-The replay (:class:`~pitchside.plans.replay.Replay`) decides, for all runs at
-once, what each step of each run stores. This module writes it: one write per
-stored table covering every run, each run as its own ``run_id`` partition
-(dynamic overwrite, so re-running a run replaces exactly its partitions), then
-the match documents, the audit rows and the rejects. ``season_matches`` is
+The replay (:class:`~pitchside.plans.replay.Replay`) decides, for all new runs
+at once, what each step of each run stores, given what earlier runs stored.
+This module reads that starting state, takes only the new runs' captures, and
+writes: one write per stored table covering every new run, each as its own
+``run_id`` partition (dynamic overwrite, so re-running a run replaces exactly its
+partitions), then the match documents. ``season_matches`` is
 written after ``monthly_matches``, because a stored month is what the next
 ingest reads as done.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from pitchside.functions.columns import run_key
+from pitchside.operators import fixture_feeds as ff
 from pitchside.operators import network_log as nl
 from pitchside.plans import reports
-from pitchside.plans.replay import Replay
+from pitchside.plans.replay import Replay, StoredState, resolve_runs
+from pitchside.session import materialize
 from pitchside.sources.documents import write_match_documents
+from pitchside.sources.inputs import Inputs
 from pitchside.sources.tables import scan_run_partitions, write_run_partition
 
 
@@ -50,12 +59,15 @@ STORED_SCHEMAS = {
 }
 
 
+INGESTED_RUNS = _schema(("attempt", IntegerType), ("as_of", TimestampType))
+
+
 def stored_rows(r: Replay) -> dict[str, DataFrame]:
     """Rows each stored table receives, with their ``run_id``, in write order."""
     captures_run = r.inputs.captures.select("capture_id", "run_id")
     return {
         "seasons": r.seasons_step.select(*SEASONS.fieldNames(), "run_id"),
-        "monthly_matches": r.monthly_matches_step(),
+        "monthly_matches": monthly_rows(r),
         "season_matches": r.matches_step.select(*SEASON_MATCHES.fieldNames(), "run_id"),
         "scrape_runs": reports.scrape_runs_audit(r).withColumn("run_id", F.col("scrape_run_id")),
         "rejects": reports.rejected_rows(r).join(captures_run, "capture_id", "left"),
@@ -63,24 +75,88 @@ def stored_rows(r: Replay) -> dict[str, DataFrame]:
     }
 
 
-def incremental_ingest(r: Replay, root: str) -> DataFrame:
-    """Write every run's stored tables and documents under ``root``; return what is stored.
+def monthly_rows(r: Replay) -> DataFrame:
+    """Monthly fixtures as they are stored: feed values as text, since a key's type may change between ingests."""
+    columns = ff.monthly_columns(ff.feed_key_inventory(r.fixtures))
+    return r.monthly_matches_step({name: ff.FeedColumn("string", column.keys) for name, column in columns.items()})
+
+
+def _starting_state(spark: SparkSession, root: str, new: DataFrame) -> StoredState:
+    """What all runs but the ``new`` ones have stored, copied before anything is overwritten."""
+    def rows(table: str, *columns: str) -> DataFrame:
+        stored = scan_run_partitions(spark, root, table, STORED_SCHEMAS[table]).join(new.select("run_id"), "run_id", "left_anti")
+        if table == "scrape_runs":
+            stored = stored.where("is_scrapped")
+        return materialize(stored.select(*columns, run_key(F.col("created_ts"), F.col("run_id")).alias("run_key")), f"stored_{table}")
+
+    return StoredState(
+        seasons=rows("seasons", "tournament_name", "id", "url", "season_prefix", "start_year"),
+        season_matches=rows("season_matches", *SEASON_MATCHES.fieldNames()),
+        monthly_matches=rows("monthly_matches", "id", "starttime", "date", "season_id"),
+        saved_documents=rows("scrape_runs", "match_path"))
+
+
+def _inputs_of(inputs: Inputs, runs: DataFrame) -> Inputs:
+    """The runs' own requests, captures, log entries and bodies; entries of unknown captures stay in the log."""
+    runs = runs.select("run_id")
+    captures = materialize(inputs.captures.join(runs, "run_id", "left_semi"), "captures")
+    others = inputs.captures.join(runs, "run_id", "left_anti").select("capture_id")
+    low, high = captures.agg(F.min("capture_id"), F.max("capture_id")).first()
+    in_range = F.col("capture_id").between(low, high) if low is not None else F.lit(False)  # skips whole parts of the files
+    return replace(
+        inputs, run_requests=inputs.run_requests.join(runs, "run_id", "left_semi"), captures=captures,
+        network_log=inputs.network_log.join(others, "capture_id", "left_anti"),
+        response_bodies=inputs.response_bodies.where(in_range).join(captures.select("capture_id"), "capture_id", "left_semi"))
+
 
-    Documents go to ``<root>/documents/<match_path>/events.json`` (the last
-    saving run's document per path); tables to ``<root>/raw/<table>/run_id=…``.
-    The result has one row per (table, run_id) with the stored row count.
+def ingest_runs(inputs: Inputs, root: str, before: dt.datetime | None = None) -> Replay | None:
+    """Store all runs that ``root`` doesn't hold yet, starting from what it holds; None if there are none.
+
+    A run counts as stored with the attempt that was ingested. A later attempt is
+    a new run that replaces the partitions of the earlier one. With ``before``,
+    only runs whose clock is earlier take part. Returns the replay of the new runs.
+
+    Documents go to ``<root>/documents/<match_path>/events.json``; tables to
+    ``<root>/raw/<table>/run_id=…``. The list of ingested runs is written last,
+    so an ingest that broke off is done again as a whole.
     """
-    written = stored_rows(r)
-    for table, rows in written.items():
-        write_run_partition(rows, root, table)
+    spark = inputs.spark
+    runs = resolve_runs(inputs.run_requests, inputs.tournaments)
+    if before is not None:
+        runs = runs.where(F.col("as_of") < F.lit(before))
+    done = scan_run_partitions(spark, root, "ingested_runs", INGESTED_RUNS).select("run_id", "attempt")
+    new = materialize(runs.join(done, ["run_id", "attempt"], "left_anti")
+                      .select("run_id", F.col("attempt").cast("int").alias("attempt"), "as_of"), "new_runs")
+    if new.isEmpty():
+        return None
+    r = Replay(_inputs_of(inputs, new), stored=_starting_state(spark, root, new))
+    for table, rows in stored_rows(r).items():
+        write_run_partition(rows, root, table, runs=new)
     write_match_documents(reports.final_documents(r), f"{root.rstrip('/')}/documents")
-    spark = r.inputs.spark
-    counts = []
-    for table, rows in written.items():
-        stored = scan_run_partitions(spark, root, table, rows.drop("run_id").schema)
-        counts.append(stored.groupBy("run_id").agg(F.count("*").alias("rows"))
-                      .select(F.lit(table).alias("table"), "run_id", "rows"))
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    write_run_partition(new, root, "ingested_runs")
+    return r
+
+
+def stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stored per table and run."""
+    tables = {**STORED_SCHEMAS, "rejects": StructType([]), "log_quarantine": StructType([])}
+    counts = [scan_run_partitions(spark, root, table, schema).groupBy("run_id").agg(F.count("*").alias("rows"))
+              .select(F.lit(table).alias("table"), "run_id", "rows") for table, schema in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def incremental_ingest(inputs: Inputs, root: str) -> DataFrame:
+    """Store every run that is new to ``root``; returns the rows stored per table and run."""
+    ingest_runs(inputs, root)
+    return stored_counts(inputs.spark, root)
+
+
+def added_items(r: Replay) -> DataFrame:
+    """What a replay's runs stored: (run_id, item, path, created_ts) for seasons, matches and documents."""
+    parts = {
+        "season": r.seasons_step.withColumnRenamed("season_prefix", "path"),
+        "match": r.matches_step.withColumnRenamed("match_path", "path"),
+        "document": r.classified.where("status = 'saved'").select("run_id", F.col("match_path").alias("path"), F.col("as_of").alias("created_ts")),
+    }
+    return reduce(DataFrame.unionByName, (
+        rows.select("run_id", F.lit(item).alias("item"), "path", "created_ts").distinct() for item, rows in parts.items()))

@@ -10,7 +10,8 @@ rows; nothing loops over runs or collects to the driver.
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,6 +93,16 @@ def list_stored_documents(listing: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class StoredState:
+    """Rows that earlier runs stored, each with its ``run_key``: the starting state of a replay of later runs."""
+
+    seasons: DataFrame
+    season_matches: DataFrame
+    monthly_matches: DataFrame
+    saved_documents: DataFrame
+
+
 class Replay:
     """Lazy, shared DataFrames for every step of every run.
 
@@ -100,14 +111,21 @@ class Replay:
     """
 
     def __init__(self, inputs: Inputs, site_root: str = DEFAULT_SITE_ROOT, min_year: int = sp.MIN_START_YEAR,
-                 page_kinds: frozenset[str] | None = None):
+                 page_kinds: frozenset[str] | None = None, stored: StoredState | None = None):
         self.inputs = inputs
+        # What runs outside ``inputs`` have stored; None means that there are none.
+        self.stored = stored
         self.site_root = site_root
         self.min_year = min_year
         # Page kinds whose bodies are read and parsed; None means all of them.
         # A job that needs only season pages or feeds never touches live pages.
         self.page_kinds = page_kinds
 
+    def _with_stored(self, rows: DataFrame, table: str, columns: list[str]) -> DataFrame:
+        """Rows of this replay's runs, and what earlier runs stored of the same kind."""
+        rows = rows.select(*columns)
+        return rows if self.stored is None else rows.unionByName(getattr(self.stored, table).select(*columns))
+
     # ---- runs and captures -------------------------------------------------
 
     @cached_property
@@ -196,7 +214,8 @@ class Replay:
 
     @cached_property
     def season_first(self) -> DataFrame:
-        return first_key(self.extracted_seasons, ["tournament_name", "id"], "first_key")
+        return first_key(self._with_stored(self.extracted_seasons, "seasons", ["tournament_name", "id", "run_key"]),
+                         ["tournament_name", "id"], "first_key")
 
     @cached_property
     def seasons_step(self) -> DataFrame:
@@ -224,7 +243,9 @@ class Replay:
     @cached_property
     def select_seasons(self) -> DataFrame:
         """Per run, its tournament's stored seasons as of the run, newest row per id."""
-        versions = with_validity(self.seasons_step, ["tournament_name", "id"]).alias("v")
+        stored = self._with_stored(self.seasons_step, "seasons",
+                                   ["tournament_name", "id", "url", "season_prefix", "start_year", "run_key"])
+        versions = with_validity(stored, ["tournament_name", "id"]).alias("v")
         runs = self.runs.alias("r")
         cond = (
             (F.col("r.tournament_name") == F.col("v.tournament_name"))
@@ -268,19 +289,21 @@ class Replay:
     @cached_property
     def found_months(self) -> DataFrame:
         """Months each run finds for its selected seasons, from the season's capture."""
-        visits = self._kept_attempt_captures("matches")
-        sel = self.select_seasons.join(
-            visits.withColumnRenamed("visited_url", "url"), ["run_id", "attempt", "url"])
-        return (
-            sel.select("run_id", "run_key", "as_of", "force_matches", "capture_id")
-            .join(self.month_feeds, "capture_id")
-        )
+        return self.season_visits.join(self.month_feeds, "capture_id")
+
+    @cached_property
+    def season_visits(self) -> DataFrame:
+        """The capture of each selected season that a run visited."""
+        visits = self._kept_attempt_captures("matches").withColumnRenamed("visited_url", "url")
+        return self.select_seasons.join(visits, ["run_id", "attempt", "url"]).select(
+            "run_id", "run_key", "as_of", "force_matches", "capture_id")
 
     @cached_property
     def productive_first(self) -> DataFrame:
         """Per (season, month), the first run whose found feed lists a match."""
         listed = self.season_matches_all.select("capture_id", "date").distinct()
-        return first_key(self.found_months.join(listed, ["capture_id", "date"], "left_semi"),
+        found = self.found_months.join(listed, ["capture_id", "date"], "left_semi")
+        return first_key(self._with_stored(found, "season_matches", ["season_id", "date", "run_key"]),
                          ["season_id", "date"], "first_key")
 
     @cached_property
@@ -313,7 +336,7 @@ class Replay:
                     F.col("as_of").alias("created_ts"), "run_id", "run_key")
         )
 
-    def monthly_matches_step(self, columns: dict[str, str] | None = None) -> DataFrame:
+    def monthly_matches_step(self, columns: dict[str, ff.FeedColumn] | None = None) -> DataFrame:
         """Monthly fixture rows each run stores for its kept months."""
         if columns is None:
             columns = ff.monthly_columns(ff.feed_key_inventory(self.fixtures))
@@ -341,10 +364,11 @@ class Replay:
     @cached_property
     def available_matches(self) -> DataFrame:
         """Each stored season match with its tournament and the first run that sees it."""
-        sm = first_key(self.matches_step, WORKLIST_COLUMNS, "sm_key")
+        sm = first_key(self._with_stored(self.matches_step, "season_matches", [*WORKLIST_COLUMNS, "run_key"]),
+                       WORKLIST_COLUMNS, "sm_key")
         seasons = self.season_first.withColumnRenamed("id", "season_id")
-        return sm.join(seasons, "season_id").select(
-            "tournament_name", *WORKLIST_COLUMNS, F.greatest("sm_key", "first_key").alias("avail_key"))
+        return materialize(sm.join(seasons, "season_id").select(
+            "tournament_name", *WORKLIST_COLUMNS, F.greatest("sm_key", "first_key").alias("avail_key")), "available")
 
     def _worklist(self, scope_filter: Column | None) -> DataFrame:
         r, a = self.runs.alias("r"), self.available_matches.alias("a")
@@ -364,15 +388,15 @@ class Replay:
 
     @cached_property
     def scoped_worklist(self) -> DataFrame:
-        cond = F.lit(False)
-        for scope in ("range", "season", "match", "all"):
-            cond = cond | ((F.col("r.scope") == scope) & _scope_condition(scope))
-        return self._worklist(cond)
+        """One join per scope, so that a run for one season or match meets no other rows."""
+        parts = [self.worklist_for(scope) for scope in ("range", "season", "match", "all")]
+        return reduce(DataFrame.unionByName, parts)
 
     def attach_start_time(self, worklist: DataFrame) -> DataFrame:
         """Kick-off text of each work-list match, from the newest stored fixture row."""
         per_run = (
-            self.stored_fixtures.groupBy("id", "run_key")
+            self._with_stored(self.stored_fixtures, "monthly_matches", ["id", "starttime", "run_key"])
+            .groupBy("id", "run_key")
             .agg(F.max("starttime").alias("starttime"))
         )
         versions = with_validity(per_run, ["id"]).alias("v")
@@ -384,7 +408,7 @@ class Replay:
     @cached_property
     def played_scoped(self) -> DataFrame:
         """Scoped work list with kick-off, the malformed flag and the played flag."""
-        return _with_played(self.attach_start_time(self.scoped_worklist))
+        return with_played(self.attach_start_time(self.scoped_worklist))
 
     @cached_property
     def stored_listing(self) -> DataFrame:
@@ -416,7 +440,7 @@ class Replay:
     def first_saved(self) -> DataFrame:
         """Per match path, the first run that could save its document."""
         ok = self._visit_outcomes.where(F.col("played") & F.col("reason").isNull())
-        return first_key(ok, ["match_path"], "saved_key")
+        return first_key(self._with_stored(ok, "saved_documents", ["match_path", "run_key"]), ["match_path"], "saved_key")
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -476,7 +500,8 @@ def _scope_condition(scope: str) -> Column:
     return F.lit(True)
 
 
-def _with_played(rows: DataFrame) -> DataFrame:
+def with_played(rows: DataFrame) -> DataFrame:
+    """Add the kick-off as an instant, whether its text is malformed, and whether the run's clock is past it."""
     kickoff = parse_kickoff(F.col("starttime"))
     missing = F.col("starttime").isNull() | (F.col("starttime") == "")
     bad = kickoff_is_bad(F.col("starttime"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import FEED, LIVE, SEASON_PAGE, kickoff_is_bad, parse_kickoff
 from pitchside.operators.history import global_rank
-from pitchside.plans.replay import Replay
+from pitchside.plans.replay import Replay, with_played
 
 # Months captured for a season without an override: August to May.
 DEFAULT_MONTHS = (8, 9, 10, 11, 12, 1, 2, 3, 4, 5)
@@ -100,13 +100,9 @@ def kickoff_changes(r: Replay) -> DataFrame:
 
 
 def filter_played_matches(r: Replay) -> DataFrame:
-    rows = r.attach_start_time(r.match_worklist)
-    kickoff = parse_kickoff(F.col("starttime"))
-    bad = kickoff_is_bad(F.col("starttime"))
-    missing = F.col("starttime").isNull() | (F.col("starttime") == "")
-    played = F.when(bad, F.lit(None).cast("boolean")).when(missing, True).otherwise(kickoff < F.col("as_of"))
-    return rows.select("run_id", "match_path", "match_id", "starttime",
-                       kickoff.alias("kickoff"), bad.alias("bad"), played.alias("played"))
+    """Whether each work-list match was played by the run's clock."""
+    rows = with_played(r.attach_start_time(r.match_worklist))
+    return rows.select("run_id", "match_path", "match_id", "starttime", "kickoff", "bad", "played")
 
 
 def match_documents(r: Replay) -> DataFrame:
@@ -132,21 +128,25 @@ def scrape_runs_audit(r: Replay) -> DataFrame:
 
 
 def final_documents(r: Replay) -> DataFrame:
-    """The document folder after all runs: the last saving run's document per path."""
-    return (
-        r.events_step().groupBy("match_path")
-        .agg(F.max_by(F.struct("document", "run_id", "created_ts"), "run_key").alias("w"))
-        .select("match_path", "w.document", "w.run_id", "w.created_ts")
-    )
+    """The document folder after all runs: the last saving run's document per path.
+
+    The last run is chosen before any document is read.
+    """
+    last = _last_saved(r).select("match_path", "w.*")
+    return (last.join(r.live_documents.select("capture_id", "url", "doc"), ["capture_id", "url"])
+            .select("match_path", F.to_json("doc").alias("document"), "run_id", "created_ts"))
+
+
+def _last_saved(r: Replay) -> DataFrame:
+    """Per match path, the last run that saved it (``w``)."""
+    saved = r.classified.where(F.col("status") == "saved")
+    return saved.groupBy("match_path").agg(F.max_by(
+        F.struct("run_id", F.col("as_of").alias("created_ts"), "capture_id", "url"), "run_key").alias("w"))
 
 
 def document_index(r: Replay) -> DataFrame:
     """Every match path holding a document after all runs, with its origin."""
-    saved = (
-        r.events_step().groupBy("match_path")
-        .agg(F.max_by(F.struct("run_id", "created_ts"), "run_key").alias("w"))
-        .select("match_path", "w.run_id", "w.created_ts")
-    )
+    saved = _last_saved(r).select("match_path", "w.run_id", "w.created_ts")
     listed = r.stored_listing.select("match_path").distinct().withColumn("pre_existing", F.lit(True))
     segment = F.substring_index("match_path", "/", -1)
     return (
@@ -200,18 +200,17 @@ def run_summary(r: Replay) -> DataFrame:
         .select("run_id", F.lit("seasons").alias("step"), "total", "saved",
                 F.lit(None).cast("bigint").alias("failed"), F.lit(None).cast("bigint").alias("duplicates_dropped"))
     )
-    month_captures = r.found_months.select("run_id", "capture_id").distinct()
+    # All visited seasons count, also those whose feeds name no month.
     feed_urls = (
-        r.month_keys.join(month_captures, "capture_id")
+        r.month_keys.join(r.season_visits.select("run_id", "capture_id").distinct(), "capture_id")
         .groupBy("run_id").agg(F.count("*").alias("_urls"))
     )
     months = (
-        r.found_months.groupBy("run_id").agg(F.count("*").alias("total"))
+        feed_urls.join(r.found_months.groupBy("run_id").agg(F.count("*").alias("total")), "run_id", "left")
         .join(r.kept_months.groupBy("run_id").agg(F.count("*").alias("saved")), "run_id", "left")
-        .join(feed_urls, "run_id", "left")
         .select("run_id", F.lit("matches").alias("step"), "total", "saved",
                 F.lit(None).cast("bigint").alias("failed"),
-                (F.col("_urls") - F.col("total")).alias("duplicates_dropped"))
+                (F.col("_urls") - F.coalesce("total", F.lit(0))).alias("duplicates_dropped"))
     )
     events = (
         r.classified.groupBy("run_id").agg(
@@ -318,7 +317,7 @@ def approx_distinct_urls(r: Replay, rsd: float = 0.01) -> DataFrame:
 
 def approx_body_size_quantiles(r: Replay, accuracy: int = 10000) -> DataFrame:
     """Body-length percentiles per step and response kind (rank error 1/accuracy)."""
-    sizes = r.parsed_pages.select("capture_id", "kind", "length")
+    sizes = r.first_responses.select("capture_id", "kind", F.length("body").alias("length"))
     return (
         sizes.join(r.inputs.captures.select("capture_id", "step"), "capture_id")
         .groupBy("step", "kind")

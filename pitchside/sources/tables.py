@@ -12,30 +12,39 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+from pitchside.session import materialize
 
 RUN_COLUMN = "run_id"
-# Upper bound on rows a parameter list may be built from on the driver.
-MAX_BOUND_VALUES = 100_000
+# True in the only row of a partition that a rerun has emptied; other files lack the column.
+EMPTIED = "_emptied"
 
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/raw/{table}"
 
 
-def write_run_partition(df: DataFrame, root: str, table: str, run_id: str | None = None) -> None:
+def write_run_partition(df: DataFrame, root: str, table: str, run_id: str | None = None,
+                        runs: DataFrame | None = None) -> None:
     """Write rows as run partitions of ``table``; each written run replaces its partition.
 
     With ``run_id`` every row is stamped with that run; otherwise the rows keep
     their own ``run_id`` column, and one write stores the partitions of all the
     runs present (one task set, one commit). An empty input writes nothing, so
     it never creates a partition folder. Other runs' partitions are untouched.
+
+    ``runs`` lists the runs (run_id) whose result ``df`` is. Those that stored
+    rows before and have none now get a partition that reads as empty.
     """
     if run_id is not None:
         df = df.withColumn(RUN_COLUMN, F.lit(run_id))
-    if df.isEmpty():
-        return
-    (df.write.mode("overwrite")
+    if runs is not None:
+        before = scan_run_partitions(df.sparkSession, root, table, StructType([])).distinct()
+        emptied = before.join(runs, RUN_COLUMN, "left_semi").join(df.select(RUN_COLUMN).distinct(), RUN_COLUMN, "left_anti")
+        df = df.unionByName(materialize(emptied.withColumn(EMPTIED, F.lit(True)), "emptied"), allowMissingColumns=True)
+    # Few files a run, and several tasks for a very large one.
+    (df.hint("rebalance", RUN_COLUMN).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(RUN_COLUMN)
      .parquet(table_path(root, table)))
@@ -55,19 +64,33 @@ def scan_run_partitions(spark: SparkSession, root: str, table: str, schema: Stru
     """
     full = _with_run_column(schema)
     try:
-        return spark.read.schema(full).parquet(table_path(root, table))
+        marked = StructType([StructField(EMPTIED, BooleanType(), True), *full.fields])
+        return spark.read.schema(marked).parquet(table_path(root, table)).where(F.col(EMPTIED).isNull()).drop(EMPTIED)
     except AnalysisException as err:
-        if getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err):
+        if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], full)
         raise
 
 
+def stored_schema(spark: SparkSession, root: str, table: str, declared: StructType) -> StructType:
+    """The declared columns of a table, and all others that its partitions hold."""
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(table_path(root, table)).schema
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return declared
+    known = {f.name.lower() for f in declared.fields} | {RUN_COLUMN, EMPTIED}
+    return StructType([*declared.fields, *(f for f in stored.fields if f.name.lower() not in known)])
+
+
 class StoredTables:
     """Caller SQL over stored tables registered as named temporary views.
 
     ``refresh()`` re-registers every view; call it after each write so the
-    next query sees the new partitions. Parameters are always bound by name,
-    never pasted into the SQL text.
+    next query sees the new partitions. A view has the declared columns and all
+    others that were stored. Parameters are always bound by name, never pasted
+    into the SQL text.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType],
@@ -80,6 +103,7 @@ class StoredTables:
 
     def refresh(self) -> None:
         for name, schema in self.schemas.items():
+            schema = stored_schema(self.spark, self.root, name, schema)
             scan_run_partitions(self.spark, self.root, name, schema).createOrReplaceTempView(name)
         for name, df in self.extra.items():
             df.createOrReplaceTempView(name)
@@ -101,17 +125,6 @@ class StoredTables:
         self.read_sql(query, args).collect()
 
 
-def bound_values(df: DataFrame, column: str, limit: int = MAX_BOUND_VALUES) -> list:
-    """Distinct values of one column of a small table, to bind as a SQL parameter.
-
-    Refuses tables above ``limit`` distinct values, which belong in a join.
-    """
-    values = df.select(column).distinct().limit(limit + 1).collect()
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} values; join instead of binding")
-    return [row[0] for row in values]
-
-
 # ---- JDBC ---------------------------------------------------------------------
 
 JDBC_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}

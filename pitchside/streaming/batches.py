@@ -25,7 +25,9 @@ def stored_batches(spark, path: str, schema: StructType) -> DataFrame | None:
     full = StructType([f for f in schema.fields if f.name != BATCH] + [StructField(BATCH, LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
