@@ -36,8 +36,9 @@ from pitchside.llm.columns import as_bytes
 from pitchside.llm.suffix_array import common_prefixes, suffix_array
 from pitchside.session import materialize
 
-#: Bytes of the substrings that anchors are chosen from.
-GRAM = 24
+#: Bytes of the substrings that anchors are chosen from, a multiple of 8. Longer ones make more
+#: anchors, shorter ones more that repeat by chance, without any string around them.
+GRAM = 40
 #: Bytes of text for each bit of the filter, and its largest size in bits (32 MB).
 BYTES_PER_BIT, MAX_FILTER_BITS = 2, 1 << 28
 #: Most surroundings of one anchor that go to a shard, and bytes that are sorted at a time.
@@ -63,9 +64,9 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     words = np.ndarray(len(text) - 7, "<u8", text, 0, (1,))
     count, width = len(text) - GRAM + 1, length - GRAM + 1
     hashes = words[:count] * np.uint64(0x9E3779B97F4A7C15)
-    for part, factor in ((words[8:8 + count], 0xC2B2AE3D27D4EB4F), (words[16:16 + count], 0x165667B19E3779F9)):
-        hashes = (hashes ^ hashes >> np.uint64(32)) + part
-        hashes *= np.uint64(factor)
+    for at in range(8, GRAM, 8):
+        hashes = (hashes ^ hashes >> np.uint64(32)) + words[at:at + count]
+        hashes *= np.uint64(0xC2B2AE3D27D4EB4F)
     hashes ^= hashes >> np.uint64(29)
     lowest = _sliding(hashes, width, smallest=True)
     reached = np.concatenate([np.zeros(width - 1, np.uint64), lowest, np.zeros(width - 1, np.uint64)])
