@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +63,8 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _ending(word: Column) -> Column:
-    """The kind of a rare word; ``_kinds`` does the same in workers."""
-    return F.conv(F.hex(F.substring(word, -2, 2)), 16, 10).cast("int") % ENDINGS
+    """The kind of a rare word, as workers number it."""
+    return F.coalesce(F.conv(F.hex(F.substring(word, -2, 2)), 16, 10).cast("int") % ENDINGS, F.lit(0))  # the end has no bytes
 
 
 class Hmm:
@@ -203,10 +204,14 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
     counts = materialize(count_tokens(rows.where("not held_out")), "counts")
     total, distinct, single = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    # Words are taken by size class, largest first, so that only counts by class are gathered to decide.
+    size = F.floor(F.log2("n") * 32)
+    classes = sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True)
+    sizes = [c.size for c, words in zip(classes, accumulate(c["count"] for c in classes)) if words <= FREQUENT]
+    is_rare = size < (sizes[-1] if sizes else float("inf"))
+    top = counts.where(~is_rare).collect()
     frequent = {bytes(r.word): i for i, r in enumerate(top)}
     top_logs = np.log10([r.n + 0.5 for r in top] or [0.5])
-    last = (top[-1].n, bytes(top[-1].word)) if top else (0, b"")
     shared = spark.sparkContext.broadcast((frequent, top_logs))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +238,6 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "
     model = train(sequences.where("not held_out").select("row", "kinds"), FREQUENT + ENDINGS, states, rounds)
 
     # A rare word's share of its kind; what single words leave goes to words never seen.
-    is_rare = (F.col("n") < last[0]) | ((F.col("n") == last[0]) & (F.col("word") > F.lit(last[1])))
     others = counts.where(is_rare).withColumn("ending", _ending(F.col("word")))
     by_ending = materialize(others.groupBy("ending").agg(F.sum("n").alias("ending_n")), "endings")
     rare_total = by_ending.agg(F.sum("ending_n")).first()[0] or 0
