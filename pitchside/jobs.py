@@ -45,6 +45,14 @@ def _capture_rows(spark: SparkSession, root: str) -> DataFrame:
     return Inputs.load(spark, root).captures.select(*CAPTURE_COLUMNS)
 
 
+def _stored(rows: DataFrame, table: str) -> DataFrame:
+    """Write rows as run partitions of a fresh store, and read them back."""
+    spark = rows.sparkSession
+    store = scratch_path(spark, "stored")
+    tables.write_run_partition(rows, store, table)
+    return tables.scan_run_partitions(spark, store, table, rows.drop("run_id").schema).select(*rows.columns)
+
+
 # ---- captured traffic --------------------------------------------------------
 
 def flatten_network_log(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +68,9 @@ def response_urls(spark: SparkSession, root: str) -> DataFrame:
 def validate_network_log(spark: SparkSession, root: str) -> DataFrame:
     """Per capture: log rows, repeats, unparseable messages, backwards timestamps, unknown capture."""
     i = Inputs.load(spark, root)
+    runs = i.captures.select("capture_id", "run_id")
+    tables.write_run_partition(nl.unparseable_entries(i.network_log).join(runs, "capture_id", "left"),
+                               scratch_path(spark, "stored"), "log_quarantine")
     return nl.validate_network_log(i.network_log, i.captures)
 
 
@@ -136,7 +147,7 @@ def run_entry_point(spark: SparkSession, root: str) -> DataFrame:
 
 def seasons_step(spark: SparkSession, root: str) -> DataFrame:
     """Season rows each run stores: new to its tournament, or all when forced."""
-    return _replay(spark, root, SEASONS_ONLY).seasons_step.drop("run_key")
+    return _stored(_replay(spark, root, SEASONS_ONLY).seasons_step.drop("run_key"), "seasons")
 
 
 def new_seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -206,7 +217,7 @@ def new_months(spark: SparkSession, root: str) -> DataFrame:
 
 def matches_step(spark: SparkSession, root: str) -> DataFrame:
     """Season-match rows each run stores for the months it keeps."""
-    return _replay(spark, root, SEASONS_AND_FEEDS).matches_step.drop("run_key")
+    return _stored(_replay(spark, root, SEASONS_AND_FEEDS).matches_step.drop("run_key"), "season_matches")
 
 
 def rescheduled_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +313,18 @@ def events_step(spark: SparkSession, root: str) -> DataFrame:
 
 def scrape_runs_audit(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per scoped work-list match per run (the scrape_runs table)."""
-    return reports.scrape_runs_audit(_replay(spark, root))
+    rows = reports.scrape_runs_audit(_replay(spark, root))
+    return _stored(rows.withColumn("run_id", F.col("scrape_run_id")), "scrape_runs").drop("run_id")
+
+
+def match_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events of all saved match documents as a stored table of typed columns."""
+    return _stored(reports.match_events(_replay(spark, root)), "match_events")
+
+
+def document_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events of each saved match document, counted by type."""
+    return reports.document_event_counts(_replay(spark, root))
 
 
 def document_index(spark: SparkSession, root: str) -> DataFrame:
@@ -322,7 +344,9 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Captured items extraction cannot use, each with a reason."""
-    return reports.rejected_rows(_replay(spark, root))
+    r = _replay(spark, root)
+    runs = r.inputs.captures.select("capture_id", "run_id")
+    return _stored(reports.rejected_rows(r).join(runs, "capture_id", "left"), "rejects").select(*reports.REJECT_COLUMNS)
 
 
 def restart_run(spark: SparkSession, root: str) -> DataFrame:
