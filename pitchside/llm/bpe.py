@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.columns import list_array
+from pitchside.llm.columns import as_texts, list_array
 
 #: How byte-level vocabularies split text before merging.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -195,7 +195,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared.value.encoder
         for texts in batches:
-            packed = [encoder.encode(x or "") for x in texts.to_pylist()]
+            packed = [encoder.encode(x) for x in as_texts(texts)]
             yield list_array(np.frombuffer(b"".join(packed), np.int32), [len(p) // 4 for p in packed], pa.int32())
 
     return docs.withColumn(ids, to_ids(text))

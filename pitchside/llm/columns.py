@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 #: One word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+ROWS_AT_A_TIME = 64
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -35,10 +37,19 @@ def add_struct_fields(df: DataFrame, value: Column, fields: list[str]) -> DataFr
     return wide.select(*kept, *(F.col(packed)[f].alias(f) for f in fields))
 
 
-def as_bytes(column: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text; null counts as empty."""
+def as_texts(column: pa.Array) -> Iterator[str]:
+    """Each text of a batch; null counts as empty. Only a few exist as Python objects at a time."""
+    for at in range(0, len(column), ROWS_AT_A_TIME):
+        for value in column.slice(at, ROWS_AT_A_TIME).to_pylist():
+            yield value or ""
+
+
+def as_bytes(column: pa.Array) -> Iterator[bytes]:
+    """As ``as_texts``, in UTF-8."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
-    return [x or b"" for x in column.cast(kind).to_pylist()]
+    for at in range(0, len(column), ROWS_AT_A_TIME):
+        for value in column.slice(at, ROWS_AT_A_TIME).cast(kind).to_pylist():
+            yield value or b""
 
 
 def list_array(values: np.ndarray, lengths, kind: pa.DataType) -> pa.ListArray:

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.llm.columns import as_texts
+
 #: The order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "literal")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -101,7 +103,6 @@ def scan(docs: DataFrame, text: str = "text", secrets: str = "secrets") -> DataF
     @F.arrow_udf("array<struct<kind string, start int, end int, score double>>")
     def to_secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([[dict(zip(("kind", "start", "end", "score"), s)) for s in find_secrets(x or "")]
-                            for x in texts.to_pylist()], kind)
+            yield pa.array([[dict(zip(("kind", "start", "end", "score"), s)) for s in find_secrets(x)] for x in as_texts(texts)], kind)
 
     return docs.withColumn(secrets, to_secrets(text))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.columns import fresh_name
+from pitchside.llm.columns import as_texts, fresh_name
 from pitchside.session import materialize
 
 #: Most labelled documents that ``fit`` learns from: those with the smallest hash of their id.
@@ -41,7 +41,7 @@ WINDOW = 4
 REPORTING = {"said", "says", "wrote", "word", "words", "term", "called", "quote", "quoted", "slur", "insult", "means"}
 QUOTES = "\"'`“”„«»‘’"
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-MAX_REMEMBERED = 200_000
+MAX_REMEMBERED = 100_000
 
 
 class Trie:
@@ -190,7 +190,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
 
     @F.arrow_udf("array<double>")
     def to_sums(texts: pa.Array) -> pa.Array:
-        return pa.array([model.sums(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([model.sums(t) for t in as_texts(texts)], pa.list_(pa.float64()))
 
     rows = labelled.select(to_sums("text").alias("sums"), "toxic").collect()
     toxic = np.array([r.toxic for r in rows], float)
@@ -209,7 +209,7 @@ def add_score(docs: DataFrame, model: Model, text: str = "text", score: str = "t
     @F.arrow_udf("double")
     def to_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([shared.value.score(t or "") for t in texts.to_pylist()], pa.float64())
+            yield pa.array([shared.value.score(t) for t in as_texts(texts)], pa.float64())
 
     return docs.withColumn(score, to_score(text))
 
