@@ -38,7 +38,8 @@ def test_standings(spark):
         feed = json.loads(row.fixture)
         start = next((v for k, v in feed.items() if k.lower() == "starttime"), None)
         key = row.as_of, row.run_id, start is not None, str(start), row.date, row.capture_id, row.pos
-        newest[row.id] = max(newest.get(row.id, (key, None, None)), (key, row.season_id, feed), key=lambda x: x[0])
+        if row.id not in newest or key > newest[row.id][0]:
+            newest[row.id] = key, row.season_id, feed
     expected = defaultdict(lambda: [0] * 7)
     for _, season, feed in newest.values():
         goals = [feed.get("homeScore"), feed.get("awayScore")]
