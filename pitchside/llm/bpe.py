@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.columns import as_texts, list_array
+from pitchside.llm.columns import as_texts, list_array, share
 
 #: How byte-level vocabularies split text before merging.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -189,11 +189,11 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
 
     The file is read here and sent to the workers once; its size doesn't depend on the data.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ByteBpe.from_file(tokenizer_file))
+    shared = share(docs.sparkSession, ByteBpe.from_file(tokenizer_file))
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = shared.value.encoder
+        encoder = shared().encoder
         for texts in batches:
             packed = [encoder.encode(x) for x in as_texts(texts)]
             yield list_array(np.frombuffer(b"".join(packed), np.int32), [len(p) // 4 for p in packed], pa.int32())
@@ -203,11 +203,11 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
 
 def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the text that each array of token ids stands for; a column named ``text`` is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(ByteBpe.from_file(tokenizer_file))
+    shared = share(docs.sparkSession, ByteBpe.from_file(tokenizer_file))
 
     @F.arrow_udf("string")
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = shared.value
+        bpe = shared()
         for lists in batches:
             yield pa.array([bpe.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [])
                             for x in lists], pa.string())

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: One word: a run of anything but ASCII white space.
@@ -37,6 +40,22 @@ def add_struct_fields(df: DataFrame, value: Column, fields: list[str]) -> DataFr
     return wide.select(*kept, *(F.col(packed)[f].alias(f) for f in fields))
 
 
+def share(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Send an object to the workers once. The function returned gives each worker its own copy, which it keeps.
+
+    The object's class goes along, since workers may not have this package.
+    """
+    sent = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get() -> Any:
+        kept = sent.value
+        if "value" not in kept:
+            kept["value"] = pickle.loads(kept["pickled"])
+        return kept["value"]
+
+    return get
+
+
 def as_texts(column: pa.Array) -> Iterator[str]:
     """Each text of a batch; null counts as empty. Only a few exist as Python objects at a time."""
     for at in range(0, len(column), ROWS_AT_A_TIME):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.columns import as_bytes, list_array
+from pitchside.llm.columns import as_bytes, list_array, share
 from pitchside.session import materialize
 
 STATES, ROUNDS = 8, 3
@@ -155,13 +155,13 @@ def _in_stretches(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _expect(sequences: DataFrame, model: Hmm) -> dict[str, np.ndarray]:
     """Expected numbers over all rows: summed in each task, then by kind across tasks."""
-    shared, states = sequences.sparkSession.sparkContext.broadcast(model), len(model.start)
+    shared, states = share(sequences.sparkSession, model), len(model.start)
     names = [f"s{k}" for k in range(states)]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected = shared.value.nothing()
+        expected = shared().nothing()
         for batch in batches:
-            shared.value.run_all(*_in_stretches(batch.column(0)), expected)
+            shared().run_all(*_in_stretches(batch.column(0)), expected)
         used = np.flatnonzero(expected["emit"].any(1))
         rows = np.vstack([expected["emit"][used], expected["move"], expected["start"]])
         keys = np.concatenate([used, np.arange(-states - 1, 0)])  # moves by state they leave, then starts
@@ -251,12 +251,12 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "
         F.sum(F.col("times") * F.coalesce("base", F.lit(float(np.log10(0.5))))).alias("rare_base"),
         F.sum(F.col("times") * F.coalesce("share", F.lit(float(np.log10(unseen))))).alias("rare_share"))
 
-    fitted = spark.sparkContext.broadcast(model)
+    fitted = share(spark, model)
 
     @F.arrow_udf("double")
     def likelihood(lists: pa.Array) -> pa.Array:
         lengths = np.asarray(lists.value_lengths().to_numpy(zero_copy_only=False), np.int64)
-        return pa.array(fitted.value.run_all(lists.flatten().to_numpy(zero_copy_only=False), lengths) / np.log(10))
+        return pa.array(fitted().run_all(lists.flatten().to_numpy(zero_copy_only=False), lengths) / np.log(10))
 
     scored = sequences.select("row", "doc_id", "held_out", F.size("kinds").cast("long").alias("n_tokens"), "frequent_sum",
                               likelihood("kinds").alias("likelihood"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.columns import as_texts, fresh_name
+from pitchside.llm.columns import as_texts, fresh_name, share
 from pitchside.session import materialize
 
 #: Most labelled documents that ``fit`` learns from: those with the smallest hash of their id.
@@ -204,12 +204,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
 
 def add_score(docs: DataFrame, model: Model, text: str = "text", score: str = "toxicity") -> DataFrame:
     """Add each whole text's toxicity from 0 to 1; a column named ``score`` is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def to_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([shared.value.score(t) for t in as_texts(texts)], pa.float64())
+            yield pa.array([shared().score(t) for t in as_texts(texts)], pa.float64())
 
     return docs.withColumn(score, to_score(text))
 
