@@ -12,7 +12,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -85,13 +84,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a shared work folder, the rows are written as a Parquet table there
-    and read back (one pass, survives executor loss). Without one, falls back
-    to a spillable persist.
+    The rows are written as a Parquet table under the shared work folder and
+    read back (one pass, survives executor loss).
     """
     spark = df.sparkSession
-    if work_dir(spark) is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
