@@ -22,7 +22,6 @@ from pitchside.functions.columns import (
 )
 from pitchside.operators import fixture_feeds as ff
 from pitchside.operators import live_pages as lp
-from pitchside.operators import network_log as nl
 from pitchside.operators import pages as pg
 from pitchside.operators import responses as rs
 from pitchside.operators import season_pages as sp

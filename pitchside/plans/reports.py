@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import FEED, LIVE, SEASON_PAGE, kickoff_is_bad, parse_kickoff
+from pitchside.functions.columns import FEED, SEASON_PAGE, kickoff_is_bad, parse_kickoff
 from pitchside.operators.history import global_rank
 from pitchside.plans.replay import Replay, with_played
 
