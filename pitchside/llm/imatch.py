@@ -2,7 +2,9 @@
 
 Terms that very many documents have say little, and terms that hardly any has
 are often misspellings. The lexicon keeps the band in between, by inverse
-document frequency over the whole corpus. It is split at random into subsets, and
+document frequency over all different texts of the corpus. Copies of a text count
+once, or the terms of a very common text would all seem to say little. The lexicon
+is split at random into subsets, and
 a document's sorted, distinct terms in each subset are hashed. A small edit
 changes the hashes of a few subsets only, so the share of equal hashes tells how
 alike two documents are.
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.columns import fresh_name
+from pitchside.session import materialize
 
 #: Shares of documents that terms of the lexicon are in, and the number of random subsets.
 MIN_SHARE, MAX_SHARE = 0.01, 0.3
@@ -31,9 +34,13 @@ def terms(text: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame, text: str = "text", min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> list[int]:
-    """Hashes of the terms in the chosen band of document frequency, counted over all documents."""
-    total = docs.count()
-    counts = docs.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
+    """Hashes of the terms in the chosen band of document frequency, counted over all different texts."""
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
+    # Only digests of repeated texts are joined, so that texts mostly needn't be shuffled.
+    repeated = materialize(texts.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated")
+    total = docs.count() - (repeated.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    weighed = texts.join(repeated, "digest", "left").select(F.explode(terms(F.col("text"))).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    counts = weighed.groupBy("term").agg(F.round(F.sum("part")).alias("count"))
     band = counts.where(F.col("count").between(max(2, min_share * total), max(2, max_share * total)))
     return sorted(row.term for row in band.select("term").collect())
 

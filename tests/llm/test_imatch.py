@@ -28,6 +28,18 @@ def test_lexicon_is_the_band_of_document_frequency(spark):
     assert set(imatch.build_lexicon(docs, min_share=0.1, max_share=0.6)) == expected
 
 
+def test_copies_of_a_text_count_once(spark):
+    texts = [prose(i, 120) for i in range(60)]
+    common, other = prose(99, 120), texts[0].split()
+    docs = make_docs(spark, texts + [common] * 40)
+    lexicon = imatch.build_lexicon(docs, min_share=0.03)
+    assert lexicon == imatch.build_lexicon(make_docs(spark, [*texts, common]), min_share=0.03)
+    edited = make_docs(spark, [common, " ".join(common.split()[:60] + other[:60])])
+    a, b = (r.fingerprint for r in imatch.add_fingerprint(edited, lexicon).orderBy("doc_id").collect())
+    near = spark.createDataFrame([(a, b)], "a array<int>, b array<int>").select(imatch.likeness("a", "b")).first()[0]
+    assert near > 0.2
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = imatch.add_fingerprint(odd_docs, imatch.build_lexicon(odd_docs))
     rows = {r.doc_id: r.fingerprint for r in found.collect()}
