@@ -2,7 +2,7 @@
 
 Texts are lexed for assignments as source code and configuration files write
 them (``name = "literal"``, ``"name": "literal"``, ``name: literal``,
-``name := other_name``). Literals are remembered by name, so that a literal which
+``name := other_name``, ``name: type = "literal"``). Literals are remembered by name, so that a literal which
 reaches a sensitive name through other names is found where it stands. A literal
 counts when its target's name and its own look score high enough together.
 Fixed shapes (assignments to a few well-known names, access keys, long
@@ -14,6 +14,7 @@ Null texts count as empty. Positions count code points; ends are exclusive.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,10 +31,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 SEPARATOR = re.compile(r"[=:]")
-#: What stands before a separator: a name, maybe quoted, maybe with its owner in front.
-TARGET = re.compile(r"""([A-Za-z_][A-Za-z0-9_.\-]{0,63})["']?\]?[ \t]{0,8}$""")
-#: What stands behind it: a quoted literal, or a bare word to the end of its line or statement.
-VALUE = re.compile(r"""[=:>]{0,2}[ \t]{0,8}(?:(["'`])(?P<quoted>[^"'`\n]{1,512})\1|(?P<bare>[A-Za-z0-9_+/.\-]{1,512}=*)[ \t]*(?=[;,)}\r\n]|$))""")
+NAME_CHARACTERS = string.ascii_letters + string.digits + "_.-"
+#: What may stand between a colon and the value of a declaration: ``str =``, ``dict[str, str] | None =``, ``&'static str =``.
+TYPE = re.compile(r"""[ \t]*+(?:&(?:'\w++[ \t]++)?)?[A-Za-z_][\w.]*+(?>[\[<][^=:;\n]*[\]>])?\??+(?:[ \t]*+\|[ \t]*+[A-Za-z_][\w.]*+)*+[ \t]*+=(?!=)""")
+#: What stands behind a separator: a quoted literal, or a bare word to the end of its line or statement. Nothing is
+#: tried twice, so that values and blanks can have any length.
+VALUE = re.compile(r"""[=:>]{0,2}+[ \t]*+(?:(["'`])(?P<quoted>[^"'`\n]++)\1|(?P<bare>[A-Za-z0-9_+/.\-]++=*+)[ \t]*+(?=[;,)}\r\n]|$))""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 #: How strongly the words of a name say that its value is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "credential": 0.9,
@@ -60,17 +63,31 @@ def literal_score(value: str) -> float:
     return min(1.0, 0.35 + 0.25 * (kinds - 1) + 0.2 * (len(value) >= 16)) * min(1.0, variety * 1.5)
 
 
+def target_name(before: str) -> str:
+    """The name that ends what stands before a separator, maybe quoted, maybe with its owner in front; or nothing."""
+    before = before.rstrip(" \t").removesuffix("]")
+    if before.endswith(("'", '"')):
+        before = before[:-1]
+    return before[len(before.rstrip(NAME_CHARACTERS)):].lstrip(string.digits + ".-")
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """(start, end, score) of each literal that reaches a sensitive name, itself or through other names."""
     literals: dict[str, tuple[int, int, str]] = {}
     found: dict[tuple[int, int], float] = {}
+    last = 0
     for separator in SEPARATOR.finditer(text):
         at = separator.start()
-        target = TARGET.search(text, max(0, at - 80), at)
-        value = target and VALUE.match(text, at + 1)
+        if at < last:  # the one behind a type
+            continue
+        name, last = target_name(text[last:at]), at + 1
+        if not name:
+            continue
+        if text[at] == ":" and (declared := TYPE.match(text, last)):
+            last = declared.end()
+        value = VALUE.match(text, last)
         if not value:
             continue
-        name = target[1]
         if value["quoted"] is not None:
             literal = value.start("quoted"), value.end("quoted"), value["quoted"]
         else:  # another name stands for what it was given

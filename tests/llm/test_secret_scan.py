@@ -28,6 +28,17 @@ def test_literals_are_followed_to_sensitive_names():
     assert _found('{"client_credentials": "n0t-A-real-0ne-99", "credentials_path": "n0t-A-real-0ne-98"}') == [("literal", "n0t-A-real-0ne-99")]
 
 
+def test_long_values_wide_blanks_and_types():
+    made_up = "n0t-A-real-0ne-99"
+    long = "MadeUp0123+/" * 140
+    assert _found(f'private_key = "{long}"') == _found(f"private_key: {long}\n") == [("literal", long)]
+    for code in (f'db_credentials{" " * 20}= "{made_up}"', f'db_credentials ={" " * 20}"{made_up}"', f'db_credentials\t:{" " * 90}{made_up}',
+                 f'db_credentials: str = "{made_up}"', f'db_credentials: dict[str, str] | None = "{made_up}"',
+                 f'const DB_CREDENTIALS: &\'static str = "{made_up}";', f'db_credentials{" " * 90}= "{made_up}"'):
+        assert _found(code) == [("literal", made_up)], code
+    assert _found(f'colour: str = "{made_up}"\ndef connect(credentials: str): ...') == []
+
+
 def test_prose_and_placeholders_are_left_alone():
     for text in ("The key: patience. Note: auth = good manners.", "credentials = changeme", "auth_token_count = 1234567890",
                  "He said: the password is long forgotten.", "private_key_path: /etc/keys/Server-0123.pem"):
