@@ -30,6 +30,8 @@ from pitchside.session import materialize
 MAX_LABELLED = 10_000
 #: Shortest term, and how surely it must go with toxic texts (log-likelihood ratio of its counts).
 MIN_TERM, MIN_EVIDENCE, MAX_TERMS = 4, 24.0, 5_000
+#: Smallest word hashes that near copies have in common.
+KIN_HASHES = 4
 #: Insults known before anything is learned, and their weight until labels say otherwise.
 INSULTS = ("bastard", "bitch", "clown", "cretin", "degenerate", "disgusting", "dumb", "fool", "garbage", "idiot", "imbecile",
            "jerk", "loser", "moron", "pathetic", "pig", "scum", "stupid", "trash", "ugly", "useless", "vermin", "worthless")
@@ -155,8 +157,8 @@ def _learn_terms(labelled: DataFrame) -> dict[str, float]:
     words = F.array_distinct(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"^[\W_]+|[\W_]+$", "")))
     beginnings = lambda w: F.transform(F.sequence(F.lit(MIN_TERM), F.least(F.length(w), F.lit(12))), lambda n: F.substring(w, F.lit(1), n))
     terms = F.array_distinct(F.flatten(F.transform(F.filter(words, lambda w: F.length(w) >= MIN_TERM), beginnings)))
-    # Near copies of one text mostly share their smallest word hash, and count once.
-    copies = F.array_min(F.transform(words, lambda w: F.xxhash64(w)))
+    # Near copies of one text mostly share their smallest word hashes, and count once. One alone could be that of a common word.
+    copies = F.xxhash64(F.slice(F.array_sort(F.transform(words, lambda w: F.xxhash64(w))), 1, KIN_HASHES))
     texts = materialize(labelled.select("toxic", terms.alias("terms"), copies.alias("kin")), "terms")
     totals = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count_distinct("kin").alias("n")).collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)

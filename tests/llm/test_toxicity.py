@@ -46,3 +46,11 @@ def test_learned_terms_find_held_out_texts(spark, no_docs):
     assert kept.columns == docs.columns and kept.where("doc_id in (400, 401, 1, 2)").count() == 4
     assert toxicity.add_score(no_docs, model).count() == 0
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 402
+
+
+def test_texts_with_a_common_word_are_not_copies(spark):
+    """Whichever word has the smallest hash, texts that share only that word count one by one."""
+    word = spark.range(1_000_000).selectExpr("min_by(concat('w', id), xxhash64(concat('w', id)))").first()[0]
+    docs = make_docs(spark, [f"{word} {prose(i, 40)}" + " zorkelig" * (i % 4 == 0) for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    assert "zorkelig" in toxicity.fit(docs, labels).terms
