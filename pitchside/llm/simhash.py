@@ -1,13 +1,10 @@
-"""Near-duplicates by SimHash, found through a table of distances to reference fingerprints.
-
-Fingerprints are compared by where they lie, not pair by pair. Every fingerprint
-has its Hamming distance to reference fingerprints written down. Two fingerprints
-whose distances to one reference differ by more than the limit can't be near each
-other, so such pairs are never formed. References far from the data would all show
-about the same distance (32 of 64 bits, give or take 4), so the references are the
-points where the data lies: each fingerprint itself and its 64 neighbours at one
-bit. Fingerprints within two bits of each other share such a reference. Those that
-share none differ by three or more in their distance to one of the two themselves.
+"""Near-duplicates by SimHash, found through a join on one-bit neighbours.
+
+Fingerprints are not compared pair by pair. Each is listed under itself and under
+its 64 neighbours at one bit, called references. Two fingerprints within two bits
+of each other share at least one reference, so only those listed together are
+compared. Distances to a few fixed references would leave out too few pairs, since
+most fingerprints are about equally far from them (32 of 64 bits, give or take 4).
 
 A reference has at most 65 fingerprints at distance 0 or 1, however many copies a
 text has, so no group grows with the data. Each is linked to one of them after
