@@ -7,7 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import bpe, exact_dedup, hmm, mixing, secret_scan, simhash, suffix_dedup, toxicity, url_filter
+from pitchside.llm import (
+    bpe, exact_dedup, filter_audit, hmm, language_id, mixing, secret_scan, simhash, suffix_dedup,
+    token_alignment, toxicity, url_filter,
+)
+from pitchside.llm.columns import text_or_empty
+from pitchside.session import materialize
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -19,6 +24,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of ids and decoded text."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
@@ -90,3 +100,39 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and the good and toxic documents lost.
+
+    A: under 200 words; B: under half of the words differ; C: over 2 % capitals;
+    D: characters of markup or code; E: a repeat of a document with a smaller id.
+    """
+    rows = materialize(_read(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"),
+        filter_audit.too_few_words(200).alias("A"), filter_audit.too_repetitive(50).alias("B"),
+        filter_audit.too_many_capitals(2).alias("C"), filter_audit.holds_any("#$%&*|").alias("D"),
+        F.sha2(text_or_empty(), 256).alias("digest")), "filter_results")
+    labels = _read(spark, folder, "labels").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    marked = filter_audit.add_repeats(rows, "digest", "E").join(labels, "doc_id", "left")
+    sets = filter_audit.failure_sets(marked, [*"ABCDE", "good", "toxic"])
+    return filter_audit.audit_orders(sets, "ABCDE", {"good_lost": 5, "toxic_lost": 6})
+
+
+def token_alignment_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Align two tokenizers over every document: groups of tokens, and how common the linked tokens are."""
+    aligned = token_alignment.align(_read(spark, folder, "documents"), tokenizer_file(), piece_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    written = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return token_alignment.add_link_counts(written).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them, and how many stretches of one language it has."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(docs.where(_id_remainder(3) != 1))
+    return language_id.add_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_id_remainder(3) == 1).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+        "language.score", F.size("language.spans").alias("n_spans"))
