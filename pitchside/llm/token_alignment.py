@@ -16,6 +16,7 @@ tokenizers doesn't give back byte for byte.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
@@ -31,7 +32,7 @@ from pitchside.llm.bpe import PIECES, ByteBpe
 from pitchside.llm.columns import as_texts, list_array, share
 
 #: Texts are aligned together until they hold this many characters.
-CHARS_AT_A_TIME = 500_000
+CHARS_AT_A_TIME = 100_000
 GROUP_BREAK, SIDE_BREAK, NEXT = b";", b"|", b","
 
 
@@ -63,11 +64,9 @@ class Tokenizers:
 
     @cached_property
     def encoding_a(self) -> tiktoken.Encoding:
-        """Ids as ranks, which equals the merge order; special tokens are left out, so they are plain text."""
-        vocabulary = ByteBpe(self.definition_a)
-        special = set(vocabulary.encoder.special.values())
+        """Ids as ranks, which equals the merge order; special tokens are unknown to it, so they are plain text."""
         return tiktoken.Encoding("a", pat_str=PIECES, special_tokens={},
-                                 mergeable_ranks={b: i for i, b in vocabulary.bytes_of.items() if i not in special})
+                                 mergeable_ranks={b: i for i, b in enumerate(self.bytes_a) if b})
 
     @cached_property
     def encoder_b(self) -> sentencepiece.SentencePieceProcessor:
@@ -75,8 +74,9 @@ class Tokenizers:
 
     @cached_property
     def bytes_a(self) -> list[bytes]:
-        known = ByteBpe(self.definition_a).bytes_of
-        return [known.get(i, b"") for i in range(max(known) + 1)]
+        """What each id stands for; nothing for special tokens."""
+        known, special = ByteBpe(self.definition_a).bytes_of, {t["id"] for t in json.loads(self.definition_a)["added_tokens"]}
+        return [b"" if i in special else known.get(i, b"") for i in range(max(known) + 1)]
 
     @cached_property
     def bytes_b(self) -> list[bytes]:
