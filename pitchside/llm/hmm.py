@@ -34,7 +34,9 @@ FREQUENT, ENDINGS = 50_000, 1_021
 #: Documents and rounds behind the first guess.
 SAMPLE, SAMPLE_ROUNDS = 2_000, 12
 #: Tokens that are worked on at a time, and the longest stretch that training looks at as one sequence.
-BLOCK, STRETCH = 1 << 20, 1 << 17
+BLOCK, STRETCH = 1 << 19, 1 << 17
+#: Tokens whose kinds are found before they are handed on.
+TOKENS_AT_A_TIME = 200_000
 #: Different words that a task counts before it hands them on.
 MAX_COUNTED = 500_000
 END = b""
@@ -94,12 +96,13 @@ class Hmm:
         at = np.repeat(np.arange(steps), active)
         rank = np.arange(first[-1]) - first[at]
         seen = kinds[(np.cumsum(lengths) - lengths)[order][rank] + at]
-        emitted = self.emit[seen]
         scale = np.empty(len(seen))
-        states = emitted if expected is None else np.empty_like(emitted)
+        if expected is not None:  # scoring alone needs no more than one step's chances at a time
+            emitted = self.emit[seen]
+            states = np.empty_like(emitted)
         for t in range(steps):
             here = slice(first[t], first[t + 1])
-            now = emitted[here] * (now[:active[t]] @ self.move if t else self.start)
+            now = self.emit[seen[here]] * (now[:active[t]] @ self.move if t else self.start)
             scale[here] = total = now.sum(1)
             now /= total[:, None]
             if expected is not None:
@@ -177,8 +180,8 @@ def _expect(sequences: DataFrame, model: Hmm) -> dict[str, np.ndarray]:
 
 
 def train(sequences: DataFrame, n_kinds: int, states: int = STATES, rounds: int = ROUNDS) -> Hmm:
-    """Baum-Welch over rows of ``kinds`` (array of int) with a unique ``row``."""
-    first = sequences.orderBy(F.xxhash64("row"), "row").limit(SAMPLE).select("kinds").toArrow()["kinds"].combine_chunks()
+    """Baum-Welch over rows of ``kinds`` (array of int). The hash of ``doc_id`` chooses the sample that starts it."""
+    first = sequences.orderBy(F.xxhash64("doc_id"), F.xxhash64("kinds")).limit(SAMPLE).select("kinds").toArrow()["kinds"].combine_chunks()
     kinds, lengths = _in_stretches(first if isinstance(first, pa.Array) else pa.array([], pa.list_(pa.int32())))
     model = Hmm.guess(np.bincount(kinds, minlength=n_kinds).astype(float), states)
     if not len(lengths):
@@ -209,7 +212,7 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "
     classes = sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True)
     sizes = [c.size for c, words in zip(classes, accumulate(c["count"] for c in classes)) if words <= FREQUENT]
     is_rare = size < (sizes[-1] if sizes else float("inf"))
-    top = counts.where(~is_rare).collect()
+    top = sorted(counts.where(~is_rare).collect(), key=lambda r: r.word)  # in one order, however the rows are spread
     frequent = {bytes(r.word): i for i, r in enumerate(top)}
     top_logs = np.log10([r.n + 0.5 for r in top] or [0.5])
     shared = spark.sparkContext.broadcast((frequent, top_logs))
@@ -217,25 +220,30 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = shared.value
         for batch in batches:
-            kinds, lengths, sums, rare = [], [], [], []
-            for one in as_bytes(batch.column("text")):
+            start, kinds, lengths, sums, rare = 0, [], [], [], []
+            for at, one in enumerate(as_bytes(batch.column("text")), 1):
                 words = tokens(one)
-                own = [known.get(w, -1) for w in words]
-                others = Counter(w for w, k in zip(words, own) if k < 0)
-                sums.append(float(logs[[k for k in own if k >= 0]].sum()))
-                kinds += [k if k >= 0 else FREQUENT + int.from_bytes(w[-2:]) % ENDINGS for w, k in zip(words, own)]
-                lengths.append(len(words))
+                own = np.fromiter((known.get(w, -1) for w in words), np.int32, len(words))
+                others = Counter(words[i] for i in np.flatnonzero(own < 0))
+                sums.append(float(logs[own[own >= 0]].sum()))
+                for i in np.flatnonzero(own < 0):
+                    own[i] = FREQUENT + int.from_bytes(words[i][-2:]) % ENDINGS
+                kinds.append(own)
+                lengths.append(len(own))
                 rare.append([{"word": w, "n": n} for w, n in others.items()])
-            yield pa.record_batch(
-                [batch.column("doc_id"), batch.column("held_out"), list_array(np.array(kinds, np.int32), lengths, pa.int32()),
-                 pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())])))],
-                ["doc_id", "held_out", "kinds", "frequent_sum", "rare"])
+                if sum(lengths) >= TOKENS_AT_A_TIME or at == len(batch):
+                    done = batch.slice(start, len(lengths))
+                    yield pa.record_batch(
+                        [done.column("doc_id"), done.column("held_out"), list_array(np.concatenate(kinds), lengths, pa.int32()),
+                         pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())])))],
+                        ["doc_id", "held_out", "kinds", "frequent_sum", "rare"])
+                    start, kinds, lengths, sums, rare = at, [], [], [], []
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     sequences = materialize(rows.mapInArrow(
         encoded, f"doc_id {id_type}, held_out boolean, kinds array<int>, frequent_sum double, rare array<struct<word binary, n int>>")
         .withColumn("row", F.monotonically_increasing_id()), "sequences")
-    model = train(sequences.where("not held_out").select("row", "kinds"), FREQUENT + ENDINGS, states, rounds)
+    model = train(sequences.where("not held_out").select("doc_id", "kinds"), FREQUENT + ENDINGS, states, rounds)
 
     # A rare word's share of its kind; what single words leave goes to words never seen.
     others = counts.where(is_rare).withColumn("ending", _ending(F.col("word")))

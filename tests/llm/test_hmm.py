@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm import hmm
 
-from .conftest import ODD_TEXTS, make_docs
+from .conftest import ODD_TEXTS, make_docs, prose
 
 
 def test_likelihood_equals_all_paths():
@@ -69,3 +69,11 @@ def test_no_rows_to_train_or_to_score(no_docs, odd_docs):
     assert hmm.score(no_docs, F.lit(False)).count() == 0
     rows = hmm.score(odd_docs, F.lit(True)).collect()
     assert len(rows) == len(ODD_TEXTS) and all(r.train_tokens == 0 and r.n_known == 0 for r in rows)
+
+
+def test_scores_do_not_depend_on_how_rows_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(hmm, "SAMPLE", 50)
+    monkeypatch.setattr(hmm, "TOKENS_AT_A_TIME", 100)
+    docs = make_docs(spark, [prose(i, 20 + i % 30) for i in range(120)])
+    few, many = ({r.doc_id: r.score for r in hmm.score(docs.repartition(n), F.lit(False), states=2, rounds=1).collect()} for n in (2, 7))
+    assert few == pytest.approx(many)
