@@ -16,7 +16,7 @@ import datetime as dt
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
@@ -58,7 +58,9 @@ STORED_SCHEMAS = {
     "scrape_runs": SCRAPE_RUNS,
 }
 
-
+#: Tables whose files are read once, by the ingest that first finds them.
+GROWING_TABLES = ("network_log", "response_bodies")
+TAKEN_FILES = _schema(("path", StringType), ("size", LongType), ("modified", TimestampType), ("table", StringType))
 INGESTED_RUNS = _schema(("attempt", IntegerType), ("as_of", TimestampType))
 
 
@@ -96,17 +98,62 @@ def _starting_state(spark: SparkSession, root: str, new: DataFrame) -> StoredSta
         saved_documents=rows("scrape_runs", "match_path"))
 
 
-def _inputs_of(inputs: Inputs, runs: DataFrame) -> Inputs:
+class Intake:
+    """What one ingest takes from the tables that grow with every visit: new files, and rows that waited.
+
+    An ingest reads each file once. Rows that no ingested run has used yet, since
+    their capture or their run isn't known so far, are written to a waiting table,
+    where the next ingest finds them. Waiting rows have two slots that take turns,
+    so an ingest that breaks off leaves the rows of the last complete one alone.
+    """
+
+    def __init__(self, inputs: Inputs, root: str):
+        self.inputs, self.root = inputs, root
+        taken = materialize(scan_run_partitions(inputs.spark, root, "taken_files", TAKEN_FILES), "taken_files")
+        self.number = 1 + int(taken.agg(F.max(F.col("run_id").cast("int"))).first()[0] or 0)
+        self.files = {name: materialize(inputs.files(name).join(taken.where(F.col("table") == name), ["path", "size", "modified"], "left_anti"),
+                                        "new_files") for name in GROWING_TABLES}
+
+    def rows(self, name: str) -> DataFrame:
+        """Rows of new files, and those that wait."""
+        schema = getattr(self.inputs, name).schema
+        waiting = scan_run_partitions(self.inputs.spark, self.root, f"waiting_{name}", schema).where(F.col("run_id") == self._slot(self.number - 1))
+        # Only the names of files that came in since the last ingest are gathered, as any read of them does.
+        return self.inputs.read_files(name, [f.path for f in self.files[name].select("path").collect()]).unionByName(waiting.drop("run_id"))
+
+    def finish(self, used: DataFrame) -> None:
+        """Keep the rows of all captures but the ``used`` ones (capture_id) for later, then note the files as taken."""
+        spark, slot = self.inputs.spark, self._slot(self.number)
+        for name in GROWING_TABLES:
+            rows = self.rows(name)
+            left = materialize(rows.select("capture_id").distinct().join(used, "capture_id", "left_anti"), "waiting_captures")
+            rows = rows.where(_in_range_of(left)).join(left, "capture_id", "left_semi")
+            write_run_partition(rows.withColumn("run_id", F.lit(slot)), self.root, f"waiting_{name}",
+                                runs=spark.createDataFrame([(slot,)], "run_id string"))
+        files = reduce(DataFrame.unionByName, (found.withColumn("table", F.lit(name)) for name, found in self.files.items()))
+        write_run_partition(files, self.root, "taken_files", run_id=str(self.number))
+
+    @staticmethod
+    def _slot(number: int) -> str:
+        return f"slot-{number % 2}"
+
+
+def _in_range_of(captures: DataFrame) -> Column:
+    """Whether a capture id lies between the smallest and largest of ``captures``: skips whole parts of the files."""
+    low, high = captures.agg(F.min("capture_id"), F.max("capture_id")).first()
+    return F.col("capture_id").between(low, high) if low is not None else F.lit(False)
+
+
+def _inputs_of(inputs: Inputs, intake: Intake, runs: DataFrame) -> Inputs:
     """The runs' own requests, captures, log entries and bodies; entries of unknown captures stay in the log."""
     runs = runs.select("run_id")
     captures = materialize(inputs.captures.join(runs, "run_id", "left_semi"), "captures")
     others = inputs.captures.join(runs, "run_id", "left_anti").select("capture_id")
-    low, high = captures.agg(F.min("capture_id"), F.max("capture_id")).first()
-    in_range = F.col("capture_id").between(low, high) if low is not None else F.lit(False)  # skips whole parts of the files
     return replace(
         inputs, run_requests=inputs.run_requests.join(runs, "run_id", "left_semi"), captures=captures,
-        network_log=inputs.network_log.join(others, "capture_id", "left_anti"),
-        response_bodies=inputs.response_bodies.where(in_range).join(captures.select("capture_id"), "capture_id", "left_semi"))
+        network_log=intake.rows("network_log").join(others, "capture_id", "left_anti"),
+        response_bodies=intake.rows("response_bodies").where(_in_range_of(captures))
+        .join(captures.select("capture_id"), "capture_id", "left_semi"))
 
 
 def ingest_runs(inputs: Inputs, root: str, before: dt.datetime | None = None) -> Replay | None:
@@ -117,8 +164,10 @@ def ingest_runs(inputs: Inputs, root: str, before: dt.datetime | None = None) ->
     only runs whose clock is earlier take part. Returns the replay of the new runs.
 
     Documents go to ``<root>/documents/<match_path>/events.json``; tables to
-    ``<root>/raw/<table>/run_id=…``. The list of ingested runs is written last,
-    so an ingest that broke off is done again as a whole.
+    ``<root>/raw/<table>/run_id=…``. The lists of ingested runs and of files taken
+    are written last, so an ingest that broke off is done again as a whole.
+    Log entries and bodies are read from files that no earlier ingest took. Those
+    that come in after their run was stored aren't used.
     """
     spark = inputs.spark
     runs = resolve_runs(inputs.run_requests, inputs.tournaments)
@@ -129,11 +178,14 @@ def ingest_runs(inputs: Inputs, root: str, before: dt.datetime | None = None) ->
                       .select("run_id", F.col("attempt").cast("int").alias("attempt"), "as_of"), "new_runs")
     if new.isEmpty():
         return None
-    r = Replay(_inputs_of(inputs, new), stored=_starting_state(spark, root, new))
+    intake = Intake(inputs, root)
+    r = Replay(_inputs_of(inputs, intake, new), stored=_starting_state(spark, root, new))
     for table, rows in stored_rows(r).items():
         write_run_partition(rows, root, table, runs=new)
     write_match_documents(reports.final_documents(r), f"{root.rstrip('/')}/documents")
     write_run_partition(new, root, "ingested_runs")
+    stored = scan_run_partitions(spark, root, "ingested_runs", INGESTED_RUNS).select("run_id", F.col("attempt").alias("stored_attempt"))
+    intake.finish(used=inputs.captures.join(stored, "run_id").where("attempt <= stored_attempt").select("capture_id"))
     return r
 
 

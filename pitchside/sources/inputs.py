@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 INPUT_TABLES = (
     "tournaments",
@@ -46,7 +47,19 @@ class Inputs:
     network_log: DataFrame
     response_bodies: DataFrame
     object_listing: DataFrame
+    root: str
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Inputs":
-        return cls(spark=spark, **{name: read_table(spark, root, name) for name in INPUT_TABLES})
+        return cls(spark=spark, root=root, **{name: read_table(spark, root, name) for name in INPUT_TABLES})
+
+    def files(self, name: str) -> DataFrame:
+        """The files of a table: (path, size, modified). They are listed, not read."""
+        listed = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+                  .load(f"{self.root.rstrip('/')}/{name}.parquet"))
+        return listed.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+
+    def read_files(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows of some files of a table."""
+        whole = getattr(self, name)
+        return self.spark.read.schema(whole.schema).parquet(*paths) if paths else whole.limit(0)

@@ -39,10 +39,23 @@ def write_run_partition(df: DataFrame, root: str, table: str, run_id: str | None
     """
     if run_id is not None:
         df = df.withColumn(RUN_COLUMN, F.lit(run_id))
-    if runs is not None:
-        before = scan_run_partitions(df.sparkSession, root, table, StructType([])).distinct()
-        emptied = before.join(runs, RUN_COLUMN, "left_semi").join(df.select(RUN_COLUMN).distinct(), RUN_COLUMN, "left_anti")
-        df = df.unionByName(materialize(emptied.withColumn(EMPTIED, F.lit(True)), "emptied"), allowMissingColumns=True)
+    if runs is None:
+        return _overwrite(df, root, table)
+    before = materialize(_partition_files(df.sparkSession, root, table).join(runs, RUN_COLUMN, "left_semi"), "stored_before")
+    _overwrite(df, root, table)
+    if not before.isEmpty():
+        # Runs whose old files are still there got no rows from this write.
+        emptied = materialize(_partition_files(df.sparkSession, root, table).join(before, [RUN_COLUMN, "file"], "left_semi")
+                              .select(RUN_COLUMN).distinct().withColumn(EMPTIED, F.lit(True)), "emptied")
+        _overwrite(emptied, root, table)
+
+
+def _partition_files(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The files (run_id, file) behind a table's rows."""
+    return scan_run_partitions(spark, root, table, StructType([])).select(RUN_COLUMN, F.input_file_name().alias("file")).distinct()
+
+
+def _overwrite(df: DataFrame, root: str, table: str) -> None:
     # Few files a run, and several tasks for a very large one.
     (df.hint("rebalance", RUN_COLUMN).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

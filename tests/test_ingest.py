@@ -14,7 +14,7 @@ from pitchside.plans.ingest import STORED_SCHEMAS, ingest_runs, stored_counts
 from pitchside.plans.replay import Replay
 from pitchside.session import scratch_path
 from pitchside.sources.documents import list_document_files
-from pitchside.sources.inputs import Inputs
+from pitchside.sources.inputs import INPUT_TABLES, Inputs
 from pitchside.sources.tables import StoredTables, scan_run_partitions, stored_schema
 
 from .conftest import table_dir
@@ -84,3 +84,28 @@ def test_sql_reads_every_feed_column(spark, whole):
     names = StoredTables(spark, root, STORED_SCHEMAS).read_sql(
         "SELECT DISTINCT homeTeamName FROM monthly_matches WHERE homeTeamName IS NOT NULL AND season_id <> :none", {"none": "x"})
     assert names.count() > 1
+
+
+def test_a_second_ingest_reads_new_files_only(spark, whole, tmp_path):
+    """Visits come in as new files. Some log entries and bodies arrive a file earlier than their capture."""
+    inputs, root = whole
+    late = F.col("run_id").isin([r.run_id for r in inputs.run_requests.select("run_id").distinct().orderBy("run_id").collect()[::3]])
+    captures = inputs.captures.withColumn("late", late)
+    growing = {name: getattr(inputs, name).join(captures.select("capture_id", "late"), "capture_id", "left")
+               .withColumn("late", F.coalesce("late", F.lit(False)) & (F.col("capture_id") % 2 == 0)) for name in ("network_log", "response_bodies")}
+    store = scratch_path(spark, "files")
+    for name in INPUT_TABLES:
+        if name not in ("captures", "run_requests", *growing):
+            getattr(inputs, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    seen = []
+    for part in (False, True):
+        for name, rows in {"captures": captures, "run_requests": inputs.run_requests.withColumn("late", late), **growing}.items():
+            rows.where(F.col("late") == part).drop("late").write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        files = {str(p) for p in tmp_path.glob("network_log.parquet/*.parquet")}
+        read = {f.removeprefix("file://") for f in ingest_runs(Inputs.load(spark, str(tmp_path)), store).inputs.network_log.inputFiles()}
+        seen.append((files, read & files))
+    assert seen[0][1] == seen[0][0] and seen[1][1] == seen[1][0] - seen[0][0]
+    ids = lambda at: {name: {row[-1] for row in rows} for name, rows in _tables(spark, at).items()}
+    assert ids(store)["scrape_runs"] <= ids(root)["scrape_runs"]
+    # Runs are taken in another order than their clocks, so compare what doesn't depend on it: the events of each document.
+    assert set(_documents(spark, store)) == set(_documents(spark, root))
