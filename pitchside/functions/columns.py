@@ -12,6 +12,10 @@ SEASON_PAGE, FEED, LIVE = "season_page", "feed", "live"
 # Kick-off text is ISO local time without zone, taken as UTC, every field padded.
 KICKOFF_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
+# Put behind a JSON value to tell whether it ends where its text ends.
+END_MARK = "~end of value~"
+END_OF_VALUE = f',"{END_MARK}"]'
+
 
 def url_kind(step: Column, url: Column, site_root: str) -> Column:
     """Which target response a URL is for its capture's step, or null.
@@ -46,6 +50,20 @@ def digits_id(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, r"(\d+)", 1), F.lit("")).try_cast("bigint")
 
 
+def whole_value(read: Column) -> Column:
+    """The value of a text that was read between '[' and END_OF_VALUE, or null if the text was more or less than one value.
+
+    JSON readers stop where a value ends. The mark behind it shows that nothing came after the value.
+    """
+    complete = F.get(F.filter(F.array(read), lambda r: F.try_variant_get(r, "$[1]", "string") == END_MARK), 0)
+    return F.try_variant_get(complete, "$[0]", "variant")
+
+
+def parse_json(text: Column) -> Column:
+    """JSON text as a variant; null unless the whole text is one valid value. Of repeated keys the last one counts."""
+    return whole_value(F.try_parse_json(F.concat(F.lit("["), text, F.lit(END_OF_VALUE))))
+
+
 def blank_to_null(text: Column) -> Column:
     """Text without white space at its ends, with nothing left as null."""
     trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")

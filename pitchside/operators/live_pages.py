@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import digits_id
+from pitchside.functions.columns import END_OF_VALUE, digits_id, whole_value
 
 MARKER = 'require.config.params["args"]'
-SCRIPT = r"(?is)<script\b[^>]*>(.*?)</script\s*>"
+# A comment or a script, whichever starts first: neither counts inside the other.
+SCRIPT = r"(?is)<!--.*?-->|<script\b[^>]*>(.*?)</script\s*>"
 AFTER_ASSIGNMENT = r'(?s)require\.config\.params\["args"\][^=]*=(.*)'
 # Leading whitespace, and one trailing ';' with the whitespace around it.
 TRAILING = r"(?s)^\s+|;?\s*$"
@@ -30,25 +31,17 @@ def marker_script(body: Column) -> Column:
 
 def payload_of(script: Column) -> Column:
     """Text after the assignment's '=', trimmed and without one trailing ';'."""
-    return F.when(script.isNotNull(), F.regexp_replace(assigned_text(script), TRAILING, ""))
-
-
-def assigned_text(script: Column) -> Column:
-    """Everything after the assignment's '=' (untrimmed), or null without a script.
-
-    Lenient JSON reading ignores the surrounding whitespace and the trailing
-    ';', so the document can be read from this directly.
-    """
-    return F.regexp_extract(script, AFTER_ASSIGNMENT, 1)
+    return F.regexp_replace(F.regexp_extract(script, AFTER_ASSIGNMENT, 1), TRAILING, "")
 
 
 def lenient_document(payload: Column) -> Column:
     """The payload read as a lenient JSON object literal (variant), null when unreadable.
 
     Whitespace runs, Unicode spaces and those inside strings included, become
-    one space first.
+    one space first. Nothing may follow the literal.
     """
-    return F.from_json(F.regexp_replace(payload, WHITESPACE, " "), "variant", LENIENT_JSON)
+    literal = F.regexp_replace(payload, WHITESPACE, " ")
+    return whole_value(F.from_json(F.concat(F.lit("["), literal, F.lit(END_OF_VALUE)), "variant", LENIENT_JSON))
 
 
 def extract_embedded_script(pages: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Browser network log: parse, quality checks and response URLs.
 
 The log is the largest input. Every job here parses each message once
-(``try_parse_json`` to a variant, which is null exactly when the text is not
-valid JSON), projects the few fields it needs, and only then removes repeated
+(to a variant, which is null exactly when the text is not valid JSON), projects the few fields it needs, and only then removes repeated
 entries, so the de-duplication shuffle carries narrow rows instead of messages.
 """
 
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.functions.columns import parse_json
 from pitchside.operators.history import global_rank
 
 ENTRY_KEY = ["capture_id", "seq"]
@@ -18,7 +18,7 @@ PARAMS_AS_TEXT = "struct<message: struct<params: map<string,string>>>"
 
 
 def _parsed(log: DataFrame) -> DataFrame:
-    return log.withColumn("_v", F.try_parse_json("message"))
+    return log.withColumn("_v", parse_json(F.col("message")))
 
 
 def _get(path: str, type_: str = "string"):
@@ -108,7 +108,7 @@ def validate_network_log(log: DataFrame, captures: DataFrame) -> DataFrame:
     """
     entries = (
         log.select("capture_id", "seq", "timestamp",
-                   F.try_parse_json("message").isNull().alias("bad"))
+                   parse_json(F.col("message")).isNull().alias("bad"))
         .groupBy(*ENTRY_KEY)
         .agg(F.count("*").alias("copies"), F.first("timestamp").alias("timestamp"),
              F.max("bad").alias("bad"))
@@ -141,7 +141,7 @@ def validate_network_log(log: DataFrame, captures: DataFrame) -> DataFrame:
 def unparseable_entries(log: DataFrame) -> DataFrame:
     """Quarantine of log entries whose message is not valid JSON."""
     return (
-        log.where(F.try_parse_json("message").isNull())
+        log.where(parse_json(F.col("message")).isNull())
         .select("capture_id", "seq", "message")
         .dropDuplicates(ENTRY_KEY)
     )

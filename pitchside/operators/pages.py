@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import FEED, LIVE, SEASON_PAGE
+from pitchside.functions.columns import FEED, LIVE, SEASON_PAGE, parse_json
 from pitchside.operators import fixture_feeds as ff
 from pitchside.operators import live_pages as lp
 from pitchside.operators import season_pages as sp
@@ -34,22 +34,21 @@ def parse_pages(first_responses: DataFrame) -> DataFrame:
     """
     kind, body = F.col("kind"), F.col("body")
     script = lp.marker_script(body)
-    doc = lp.lenient_document(lp.assigned_text(script))
+    doc = lp.lenient_document(lp.payload_of(script))
     return (
         first_responses
         .select(
             "capture_id", "kind", "url", "seq", "request_id",
             F.length(body).cast("bigint").alias("length"),
-            F.when(kind == SEASON_PAGE, sp.has_seasons_dropdown(body)).alias("has_dropdown"),
             F.when(kind == SEASON_PAGE, sp.dropdown_options(body)).alias("options"),
-            F.when(kind == FEED, F.try_parse_json(body).isNotNull()).alias("feed_ok"),
+            F.when(kind == FEED, parse_json(body).isNotNull()).alias("feed_ok"),
             F.when(kind == FEED, ff.feed_matches(body)).alias("matches"),
             F.when(kind == LIVE, doc).alias("_doc"),
             F.when(kind == LIVE, script.isNotNull()).alias("_script"),
         )
         .select(
             "capture_id", "kind", "url", "seq", "request_id", "length",
-            "has_dropdown", "options", "feed_ok", "matches",
+            F.when(kind == SEASON_PAGE, F.col("options").isNotNull()).alias("has_dropdown"), "options", "feed_ok", "matches",
             F.col("_doc").alias("doc"),
             F.try_variant_get("_doc", "$.matchId", "bigint").alias("doc_match_id"),
             F.when(kind == LIVE,

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 # First <select> whose id attribute is "seasons" (double-, single- or unquoted).
 # Only the names of tags and attributes ignore letter case.
-SEASONS_SELECT = (r"""(?s)<(?i:select)\b[^>]*?\s(?i:id)\s*=\s*(?:"seasons"|'seasons'|seasons(?=[\s/>]))[^>]*>"""
+SEASONS_SELECT = (r"""<(?i:select)\b[^>]*?\s(?i:id)\s*=\s*(?:"seasons"|'seasons'|seasons(?=[\s/>]))[^>]*>"""
                   r"""(.*?)</(?i:select)\s*>""")
+COMMENT = r"<!--.*?-->"
+# Comments and scripts are matched as a whole, so that a dropdown inside them isn't found.
+DROPDOWN = rf"(?s){COMMENT}|<(?i:script)\b.*?</(?i:script)\s*>|{SEASONS_SELECT}"
 # An <option ...> start tag and the text up to the next tag.
 OPTION = r"(?is)<option\b[^>]*>[^<]*"
 OPTION_VALUE = r"""(?is)^<option\b[^>]*?\svalue\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
@@ -24,14 +27,11 @@ EDGE_SPACE = r"(?U)^\s+|\s+$"
 MIN_START_YEAR = 2013
 
 
-def has_seasons_dropdown(body: Column) -> Column:
-    return body.rlike(SEASONS_SELECT)
-
-
 def dropdown_options(body: Column) -> Column:
-    """The raw ``<option ...>text`` pieces of the first seasons dropdown, in page order."""
-    return F.when(has_seasons_dropdown(body),
-                  F.regexp_extract_all(F.regexp_extract(body, SEASONS_SELECT, 1), F.lit(OPTION), 0))
+    """The raw ``<option ...>text`` pieces of the first seasons dropdown, in page order; null without a dropdown."""
+    found = F.regexp_extract_all(body, F.lit(DROPDOWN), 0)
+    dropdown = F.get(F.filter(found, lambda element: element.rlike("^<(?i:select)")), 0)
+    return F.regexp_extract_all(F.regexp_replace(dropdown, f"(?s){COMMENT}", ""), F.lit(OPTION), 0)
 
 
 def extract_season_options(pages: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a key, as browsers do: the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def work_dir(spark: SparkSession) -> str | None:
     """The shared folder for intermediate tables: the session's checkpoint folder.
 

@@ -18,6 +18,7 @@ from pitchside import DEFAULT_SITE_ROOT
 from pitchside.functions.columns import digits_id
 from pitchside.operators import live_pages as lp
 from pitchside.operators import network_log as nl
+from pitchside.session import allow_repeated_keys
 from pitchside.streaming.batches import append_new, overwrite_batch, read_all, stored_batches
 
 ENTRY_KEY = ["capture_id", "seq"]
@@ -34,6 +35,7 @@ OUTCOME_SCHEMA = "capture_id bigint, visited_url string, match_id bigint, outcom
 
 def stream_of(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet files at ``source`` (a folder or a glob)."""
+    allow_repeated_keys(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

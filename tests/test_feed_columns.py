@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import fixture_feeds as ff
 from pitchside.operators.responses import target_responses
-from pitchside.operators.season_pages import has_seasons_dropdown
+from pitchside.operators.season_pages import dropdown_options
 
 
 def test_keys_keep_their_values_whatever_their_case(spark):
@@ -24,7 +24,7 @@ def test_keys_keep_their_values_whatever_their_case(spark):
 
 def test_only_names_in_pages_ignore_case(spark):
     pages = [('<SELECT ID="seasons"><option>', False), ('<SELECT x ID="seasons"></SELECT>', True), ("<select id='SEASONS'></select>", False)]
-    rows = spark.createDataFrame(pages, "body string, expected boolean").withColumn("found", has_seasons_dropdown(F.col("body")))
+    rows = spark.createDataFrame(pages, "body string, expected boolean").withColumn("found", dropdown_options(F.col("body")).isNotNull())
     assert all(r.found == r.expected for r in rows.collect())
 
 
