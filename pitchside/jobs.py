@@ -17,10 +17,11 @@ from pitchside.operators import fixture_feeds as ff
 from pitchside.operators import live_pages as lp
 from pitchside.operators import network_log as nl
 from pitchside.operators import responses as rs
+from pitchside.plans import match_data as md
 from pitchside.plans import reports
 from pitchside.plans.replay import Replay, list_stored_documents as _listed
 from pitchside.plans import ingest, standings
-from pitchside.session import scratch_path
+from pitchside.session import materialize, scratch_path
 from pitchside.sources import documents as docs
 from pitchside.sources import tables
 from pitchside.sources.inputs import Inputs, read_table, table_source
@@ -317,14 +318,37 @@ def scrape_runs_audit(spark: SparkSession, root: str) -> DataFrame:
     return _stored(rows.withColumn("run_id", F.col("scrape_run_id")), "scrape_runs").drop("run_id")
 
 
+def _saved_documents(r: Replay) -> DataFrame:
+    """The saved match documents as a table; an ingest stores the same (``ingest.stored_documents``)."""
+    return materialize(reports.saved_documents(r), "match_documents")
+
+
 def match_events(spark: SparkSession, root: str) -> DataFrame:
     """Events of all saved match documents as a stored table of typed columns."""
-    return _stored(reports.match_events(_replay(spark, root)), "match_events")
+    return _stored(md.match_events(_saved_documents(_replay(spark, root))), "match_events")
 
 
 def document_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events of each saved match document, counted by type."""
-    return reports.document_event_counts(_replay(spark, root))
+    return md.document_event_counts(_saved_documents(_replay(spark, root)))
+
+
+def documents_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Stored documents of no use: empty, of another match, or without events."""
+    r = _replay(spark, root)
+    return md.documents_to_refetch(reports.document_index(r), r.stored_listing, _saved_documents(r))
+
+
+def expected_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Every shot's chance of becoming a goal, learned from all shots by distance and angle."""
+    taken = materialize(md.shots(md.match_events(_saved_documents(_replay(spark, root)))), "shots")
+    return md.add_goal_chances(taken, materialize(md.learn_goal_chances(taken), "goal_chances"))
+
+
+def expected_threat(spark: SparkSession, root: str) -> DataFrame:
+    """Every pass with how likely play leads to a goal from where it starts and from where it ends."""
+    made = materialize(md.moves(materialize(md.match_events(_saved_documents(_replay(spark, root))).drop("qualifiers"), "events")), "moves")
+    return md.value_passes(made, materialize(md.learn_zone_values(made), "zone_values"))
 
 
 def document_index(spark: SparkSession, root: str) -> DataFrame:

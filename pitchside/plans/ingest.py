@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    VariantType,
 )
 
 from pitchside.functions.columns import run_key
@@ -51,6 +52,8 @@ SCRAPE_RUNS = _schema(("scrape_run_id", StringType), ("tournaments", StringType)
                       ("is_scrapped", BooleanType), ("status", StringType), ("reason", StringType),
                       ("created_ts", TimestampType))
 
+MATCH_DOCUMENTS = _schema(("match_path", StringType), ("created_ts", TimestampType), ("doc", VariantType))
+
 STORED_SCHEMAS = {
     "seasons": SEASONS,
     "season_matches": SEASON_MATCHES,
@@ -72,6 +75,7 @@ def stored_rows(r: Replay) -> dict[str, DataFrame]:
         "monthly_matches": monthly_rows(r),
         "season_matches": r.matches_step.select(*SEASON_MATCHES.fieldNames(), "run_id"),
         "scrape_runs": reports.scrape_runs_audit(r).withColumn("run_id", F.col("scrape_run_id")),
+        "match_documents": reports.saved_documents(r),
         "rejects": reports.rejected_rows(r).join(captures_run, "capture_id", "left"),
         "log_quarantine": nl.unparseable_entries(r.inputs.network_log).join(captures_run, "capture_id", "left"),
     }
@@ -189,6 +193,14 @@ def ingest_runs(inputs: Inputs, root: str, before: dt.datetime | None = None) ->
     return r
 
 
+def stored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that runs have saved, the newest of each match path, as :mod:`pitchside.plans.match_data` reads them."""
+    rows = scan_run_partitions(spark, root, "match_documents", MATCH_DOCUMENTS)
+    # The newest row is chosen before any document is read.
+    newest = rows.groupBy("match_path").agg(F.max(run_key(F.col("created_ts"), F.col("run_id"))).alias("k"))
+    return rows.join(newest.select("match_path", F.col("k.as_of").alias("created_ts"), "k.run_id"), ["match_path", "created_ts", "run_id"])
+
+
 def stored_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows stored per table and run."""
     tables = {**STORED_SCHEMAS, "rejects": StructType([]), "log_quarantine": StructType([])}

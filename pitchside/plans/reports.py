@@ -133,48 +133,14 @@ def final_documents(r: Replay) -> DataFrame:
 
     The last run is chosen before any document is read.
     """
-    return _final_values(r).select("match_path", F.to_json("doc").alias("document"), "run_id", "created_ts")
+    return saved_documents(r).select("match_path", F.to_json("doc").alias("document"), "run_id", "created_ts")
 
 
-def _final_values(r: Replay) -> DataFrame:
-    """As ``final_documents``, each document as a variant (``doc``)."""
+def saved_documents(r: Replay) -> DataFrame:
+    """As ``final_documents``, each document as a variant (``doc``) that jobs can read by path."""
     last = _last_saved(r).select("match_path", "w.*")
-    return last.join(r.live_documents.select("capture_id", "url", "doc"), ["capture_id", "url"])
-
-
-def _events(r: Replay) -> DataFrame:
-    """Each final document with its list of events; null if it has no such list."""
-    return _final_values(r).select(
-        "match_path", "run_id", F.try_variant_get("doc", "$.matchCentreData.events", "array<variant>").alias("events"))
-
-
-def match_events(r: Replay) -> DataFrame:
-    """One row per event of every saved match document, with typed columns."""
-    rows = _events(r).select("match_path", "run_id", F.posexplode("events").alias("pos", "e"))
-    value = lambda path, kind, name: F.try_variant_get("e", f"$.{path}", kind).alias(name)
-    return rows.select(
-        "match_path", F.col("pos").cast("int").alias("pos"), "run_id",
-        F.substring_index("match_path", "/", -1).try_cast("bigint").alias("match_id"),
-        value("eventId", "bigint", "event_id"), value("minute", "int", "minute"), value("second", "int", "second"),
-        value("teamId", "bigint", "team_id"), value("playerId", "bigint", "player_id"),
-        value("x", "double", "x"), value("y", "double", "y"),
-        value("period.displayName", "string", "period"), value("type.displayName", "string", "event_type"),
-        value("outcomeType.displayName", "string", "outcome"), value("isTouch", "boolean", "is_touch"),
-        F.to_json(F.try_variant_get("e", "$.qualifiers", "variant")).alias("qualifiers"))
-
-
-def document_event_counts(r: Replay) -> DataFrame:
-    """Per saved match document: its number of events, those without a type, and the others by type."""
-    names = F.transform("events", lambda e: F.try_variant_get(e, "$.type.displayName", "string"))
-    rows = _events(r).withColumn("names", names).withColumn("kinds", F.array_distinct(F.filter("names", lambda n: n.isNotNull())))
-    times = lambda kind: F.size(F.filter("names", lambda n: n == kind)).cast("bigint")
-    has_list = F.col("events").isNotNull()
-    return rows.select(
-        "match_path", "run_id", F.when(has_list, F.size("events")).cast("bigint").alias("events"),
-        F.when(has_list, F.size(F.filter("names", lambda n: n.isNull()))).cast("bigint").alias("untyped"),
-        F.map_from_entries(F.transform("kinds", lambda kind: F.struct(kind, times(kind)))).alias("counts"))
-
-
+    return (last.join(r.live_documents.select("capture_id", "url", "doc"), ["capture_id", "url"])
+            .select("match_path", "run_id", "created_ts", "doc"))
 
 
 def _last_saved(r: Replay) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from pitchside.plans import reports
+from pitchside.plans import match_data, reports
 from pitchside.plans.replay import Replay
 from pitchside.sources.inputs import Inputs
 
@@ -35,7 +35,7 @@ def _name(event, key):
 
 
 def test_event_counts(replay, documents):
-    rows = reports.document_event_counts(replay).collect()
+    rows = match_data.document_event_counts(reports.saved_documents(replay)).collect()
     assert {r.match_path for r in rows} == set(documents)
     for r in rows:
         events = _events(documents[r.match_path])
@@ -48,7 +48,7 @@ def test_event_counts(replay, documents):
 
 
 def test_events(replay, documents):
-    rows = {(r.match_path, r.pos): r for r in reports.match_events(replay).collect()}
+    rows = {(r.match_path, r.pos): r for r in match_data.match_events(reports.saved_documents(replay)).collect()}
     expected = {(path, i): e for path, d in documents.items() for i, e in enumerate(_events(d) or [])}
     assert rows.keys() == expected.keys() and rows
     for key, e in expected.items():
