@@ -7,6 +7,7 @@ Every job takes ``(spark, root)``, where ``root`` holds the input tables as
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +47,19 @@ def _capture_rows(spark: SparkSession, root: str) -> DataFrame:
     return Inputs.load(spark, root).captures.select(*CAPTURE_COLUMNS)
 
 
-def _stored(rows: DataFrame, table: str) -> DataFrame:
-    """Write rows as run partitions of a fresh store, and read them back."""
+def _stored(rows: DataFrame, table: str, store: str | None = None) -> DataFrame:
+    """Write rows as run partitions of a store, by default a fresh one, and read them back."""
     spark = rows.sparkSession
-    store = scratch_path(spark, "stored")
+    store = store or scratch_path(spark, "stored")
     tables.write_run_partition(rows, store, table)
     return tables.scan_run_partitions(spark, store, table, rows.drop("run_id").schema).select(*rows.columns)
 
 
+def _rejects(r: Replay, *steps: str) -> DataFrame:
+    """What the steps reject, with the run of each visit."""
+    return reports.rejected_rows(r, steps).join(r.inputs.captures.select("capture_id", "run_id"), "capture_id", "left")
+
+
 # ---- captured traffic --------------------------------------------------------
 
 def flatten_network_log(spark: SparkSession, root: str) -> DataFrame:
@@ -142,13 +148,19 @@ def build_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_entry_point(spark: SparkSession, root: str) -> DataFrame:
-    """Each run resolved: kept attempt, clock, scope, force cascade and 1-based run order."""
+    """Run the seasons, matches and events steps of every run into a store.
+
+    Returns each run as it was resolved: kept attempt, clock, scope, force cascade and 1-based run order.
+    """
+    ingest.ingest_runs(Inputs.load(spark, root), scratch_path(spark, "ingest"))
     return reports.run_entry_point(_replay(spark, root))
 
 
 def seasons_step(spark: SparkSession, root: str) -> DataFrame:
-    """Season rows each run stores: new to its tournament, or all when forced."""
-    return _stored(_replay(spark, root, SEASONS_ONLY).seasons_step.drop("run_key"), "seasons")
+    """Season rows each run stores: new to its tournament, or all when forced. Rejected pages and options are stored, too."""
+    r, store = _replay(spark, root, SEASONS_ONLY), scratch_path(spark, "stored")
+    tables.write_run_partition(_rejects(r, "seasons"), store, "rejects")
+    return _stored(r.seasons_step.drop("run_key"), "seasons", store)
 
 
 def new_seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -217,8 +229,14 @@ def new_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matches_step(spark: SparkSession, root: str) -> DataFrame:
-    """Season-match rows each run stores for the months it keeps."""
-    return _stored(_replay(spark, root, SEASONS_AND_FEEDS).matches_step.drop("run_key"), "season_matches")
+    """Season-match rows each run stores for the months it keeps.
+
+    The monthly fixtures and what was rejected are stored first: a month counts as done once its season matches are.
+    """
+    r, store = _replay(spark, root, SEASONS_AND_FEEDS), scratch_path(spark, "stored")
+    tables.write_run_partition(ingest.monthly_rows(r), store, "monthly_matches")
+    tables.write_run_partition(_rejects(r, "matches"), store, "rejects")
+    return _stored(r.matches_step.drop("run_key"), "season_matches", store)
 
 
 def rescheduled_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -308,8 +326,12 @@ def classify_match_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_step(spark: SparkSession, root: str) -> DataFrame:
-    """Match documents each run saves."""
-    return _replay(spark, root).events_step().drop("run_key")
+    """Match documents each run saves. Each is written as a file, and every outcome to the scrape_runs table."""
+    r, store = _replay(spark, root), scratch_path(spark, "stored")
+    docs.write_match_documents(reports.final_documents(r), f"{store}/documents")
+    audit = reports.scrape_runs_audit(r)
+    tables.write_run_partition(audit.withColumn("run_id", F.col("scrape_run_id")), store, "scrape_runs")
+    return r.events_step().drop("run_key")
 
 
 def scrape_runs_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -368,13 +390,18 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Captured items extraction cannot use, each with a reason."""
-    r = _replay(spark, root)
-    runs = r.inputs.captures.select("capture_id", "run_id")
-    return _stored(reports.rejected_rows(r).join(runs, "capture_id", "left"), "rejects").select(*reports.REJECT_COLUMNS)
+    return _stored(_rejects(_replay(spark, root), "seasons", "matches"), "rejects").select(*reports.REJECT_COLUMNS)
 
 
 def restart_run(spark: SparkSession, root: str) -> DataFrame:
-    """Runs submitted more than once: the attempt kept and the captures it replaces."""
+    """Runs submitted more than once: the attempt kept and the captures it replaces.
+
+    All runs are stored by their first attempts. Then the later attempts replace those partitions, and no others.
+    """
+    inputs, store = Inputs.load(spark, root), scratch_path(spark, "ingest")
+    first = inputs.run_requests.groupBy("run_id").agg(F.min("attempt").alias("attempt"))
+    ingest.ingest_runs(replace(inputs, run_requests=inputs.run_requests.join(first, ["run_id", "attempt"], "left_semi")), store)
+    ingest.ingest_runs(inputs, store)
     return reports.restart_run(_replay(spark, root))
 
 

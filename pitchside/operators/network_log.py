@@ -74,6 +74,11 @@ def response_urls(log: DataFrame) -> DataFrame:
     WebSocket frames have a response but no URL and are left out, as are
     unparseable messages. Filter and projection run before the de-duplication.
     """
+    return each_response_url(log).dropDuplicates(ENTRY_KEY)
+
+
+def each_response_url(log: DataFrame) -> DataFrame:
+    """As :func:`response_urls`, repeated entries included. A stream needs no state for this."""
     return (
         _parsed(log)
         .select(
@@ -83,7 +88,6 @@ def response_urls(log: DataFrame) -> DataFrame:
             _get("$.message.params.response.url").alias("url"),
         )
         .where(F.col("url").isNotNull())
-        .dropDuplicates(ENTRY_KEY)
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -239,50 +240,38 @@ def run_summary(r: Replay) -> DataFrame:
     )
 
 
-def rejected_rows(r: Replay) -> DataFrame:
-    """Captured items the extraction steps cannot use, each with a reason."""
-    caps = r.inputs.captures.select("capture_id", "step")
-    no_page = (
-        caps.where(F.col("step") == "seasons")
-        .join(r.parsed(SEASON_PAGE).select("capture_id"), "capture_id", "left_anti")
-        .select(F.lit("no_season_page").alias("reason"), "capture_id", "step",
-                F.lit(None).cast("string").alias("url"), F.lit(None).cast("int").alias("pos"),
-                F.lit(None).cast("string").alias("detail"))
-    )
-    no_dropdown = (
-        r.parsed(SEASON_PAGE).where(~F.col("has_dropdown"))
-        .join(caps, "capture_id")
-        .select(F.lit("no_dropdown").alias("reason"), "capture_id", "step", "url",
-                F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("detail"))
-    )
-    page_urls = r.parsed(SEASON_PAGE).select("capture_id", "url")
-    bad_option = (
-        r.parsed_options.where(F.col("reason") == "bad_option")
-        .join(page_urls, "capture_id").join(caps, "capture_id")
-        .select(F.lit("bad_option").alias("reason"), "capture_id", "step", "url", "pos",
-                F.col("label").alias("detail"))
-    )
-    no_month = (
-        r.month_keys.where(F.col("date").isNull()).join(caps, "capture_id")
-        .select(F.lit("no_month").alias("reason"), "capture_id", "step", "url",
-                F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("detail"))
-    )
-    bad_feed = (
-        r.parsed(FEED).where(~F.col("feed_ok")).join(caps, "capture_id")
-        .select(F.lit("bad_feed").alias("reason"), "capture_id", "step", "url",
-                F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("detail"))
-    )
-    feed_urls = r.month_feeds.select("capture_id", "date", "url")
-    null_id = (
-        r.fixtures.where(F.col("id").isNull()).join(feed_urls, ["capture_id", "date"])
-        .join(caps, "capture_id")
-        .select(F.lit("null_match_id").alias("reason"), "capture_id", "step", "url", "pos",
-                F.col("fixture").alias("detail"))
-    )
-    out = no_page
-    for part in (no_dropdown, bad_option, no_month, bad_feed, null_id):
-        out = out.unionByName(part)
-    return out.select(*REJECT_COLUMNS)
+def rejected_rows(r: Replay, steps: tuple[str, ...] = ("seasons", "matches")) -> DataFrame:
+    """Captured items that the extraction of the given steps cannot use, each with a reason."""
+    parts = {"seasons": _rejected_seasons, "matches": _rejected_fixtures}
+    return reduce(DataFrame.unionByName, (rows for step in steps for rows in parts[step](r))).select(*REJECT_COLUMNS)
+
+
+def _rejects(rows: DataFrame, reason: str, url: str | None = "url", pos: str | None = None, detail: str | None = None) -> DataFrame:
+    column = lambda name, kind: (F.lit(None) if name is None else F.col(name)).cast(kind)
+    return rows.select(F.lit(reason).alias("reason"), "capture_id", "step", column(url, "string").alias("url"),
+                       column(pos, "int").alias("pos"), column(detail, "string").alias("detail"))
+
+
+def _rejected_seasons(r: Replay) -> list[DataFrame]:
+    """Visits without a season page, pages without the dropdown, and options that can't be read."""
+    captures, pages = r.inputs.captures.select("capture_id", "step"), r.parsed(SEASON_PAGE)
+    bad_options = r.parsed_options.where(F.col("reason") == "bad_option").join(pages.select("capture_id", "url"), "capture_id")
+    return [
+        _rejects(captures.where(F.col("step") == "seasons").join(pages, "capture_id", "left_anti"), "no_season_page", url=None),
+        _rejects(pages.where(~F.col("has_dropdown")).join(captures, "capture_id"), "no_dropdown"),
+        _rejects(bad_options.join(captures, "capture_id"), "bad_option", pos="pos", detail="label"),
+    ]
+
+
+def _rejected_fixtures(r: Replay) -> list[DataFrame]:
+    """Feeds that name no month or hold no valid JSON, and fixtures without an id."""
+    captures = r.inputs.captures.select("capture_id", "step")
+    without_id = r.fixtures.where(F.col("id").isNull()).join(r.month_feeds.select("capture_id", "date", "url"), ["capture_id", "date"])
+    return [
+        _rejects(r.month_keys.where(F.col("date").isNull()).join(captures, "capture_id"), "no_month"),
+        _rejects(r.parsed(FEED).where(~F.col("feed_ok")).join(captures, "capture_id"), "bad_feed"),
+        _rejects(without_id.join(captures, "capture_id"), "null_match_id", pos="pos", detail="fixture"),
+    ]
 
 
 def restart_run(r: Replay) -> DataFrame:

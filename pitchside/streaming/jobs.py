@@ -127,7 +127,7 @@ def live_outcome_inputs(captures: DataFrame, log: DataFrame, bodies: DataFrame,
     root = site_root.rstrip("/")
     visits = _envelope(captures.where(F.col("step") == "events"), "visit",
                        capture_id=F.col("capture_id"), visited_url=F.col("visited_url"))
-    urls = nl.response_urls(log.select("capture_id", "seq", "message"))
+    urls = nl.each_response_url(log.select("capture_id", "seq", "message"))  # storing a batch removes repeats
     responses = _envelope(
         urls.where(F.col("url").startswith(f"{root}/matches/") & F.col("url").endswith("/live")),
         "response", capture_id=F.col("capture_id"), seq=F.col("seq"), method=F.col("method"),
