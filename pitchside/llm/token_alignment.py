@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.bpe import PIECES, ByteBpe
-from pitchside.llm.columns import as_texts, list_array, share
+from pitchside.llm.columns import ROWS_AT_A_TIME, as_texts, list_array, share
 
 #: Texts are aligned together until they hold this many characters.
 CHARS_AT_A_TIME = 100_000
@@ -180,13 +180,17 @@ def add_link_counts(aligned: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
     def sums(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known, count, best = shared()
         for linked_a, linked_b in batches:
-            ids_a, ids_b = (x.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for x in (linked_a, linked_b))
-            at = np.searchsorted(known, ids_a << 32 | ids_b)
-            ends = np.cumsum(pc.list_value_length(linked_a).to_numpy(zero_copy_only=False))
-            totals = [np.concatenate([[0], np.cumsum(x[at])])[np.concatenate([[0], ends])] for x in (best, count)]
-            yield pa.StructArray.from_arrays([pa.array(np.diff(x)) for x in totals], ["n_best", "count_sum"])
+            starts = range(0, max(1, len(linked_a)), ROWS_AT_A_TIME)
+            yield pa.concat_arrays([sums_of(*(x.slice(at, ROWS_AT_A_TIME) for x in (linked_a, linked_b))) for at in starts])
+
+    def sums_of(linked_a: pa.Array, linked_b: pa.Array) -> pa.Array:
+        known, count, best = shared()
+        ids_a, ids_b = (x.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for x in (linked_a, linked_b))
+        at = np.searchsorted(known, ids_a << 32 | ids_b)
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(linked_a).to_numpy(zero_copy_only=False))])
+        totals = [np.diff(np.concatenate([[0], np.cumsum(x[at])])[ends]) for x in (best, count)]
+        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in totals], ["n_best", "count_sum"])
 
     return (aligned.withColumn("_sums", sums("linked_a", "linked_b"))
             .select(*aligned.columns, F.size("linked_a").cast("long").alias("n_links"), "_sums.n_best", "_sums.count_sum"))
