@@ -14,8 +14,11 @@ substrings in it; equal strings have equal anchors at equal places.
    suffix array by induced sorting and the common prefixes of neighbours, which
    show the strings that start alike, and so which of them come first.
 
-An anchor with very many different surroundings (a passage in a great part of all
-documents) would fill one shard. Its strings are dealt out one by one, by hash.
+An anchor with many different surroundings (a passage in a great part of all documents)
+would fill one shard. Its strings are split by where the anchor lies in them. Those of one
+range of places share more bytes than the anchor, their core, and are dealt out by it;
+again, stretches that were there before are repeated as a whole. A range of one place is
+a single string, so splitting ends.
 
 Texts are taken as UTF-8 bytes; null counts as empty. Rows without an id have no
 place in the order: they stay whole and repeat nothing. Ids must tell texts apart;
@@ -25,6 +28,7 @@ rows that repeat in full come out alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +45,10 @@ from pitchside.session import materialize
 GRAM = 40
 #: Bytes of text for each bit of the filter, and its largest size in bits (32 MB).
 BYTES_PER_BIT, MAX_FILTER_BITS = 2, 1 << 28
-#: Most surroundings of one anchor that go to a shard, and bytes that are sorted at a time.
-MAX_IN_SHARD, BLOCK = 2_000, 1 << 21
+#: Most different surroundings of one anchor or core that go to a shard, and bytes that are sorted at a time.
+MAX_IN_SHARD, BLOCK = 200, 1 << 21
+#: Parts that a range of places is split into.
+SPLITS = 4
 
 
 def _sliding(values: np.ndarray, width: int, smallest: bool) -> np.ndarray:
@@ -96,7 +102,7 @@ def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def _surroundings(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, content, doc_id, start, end) of each anchor that may be repeated, with a hash of all it can reach."""
+    """(key, content, doc_id, place, end) of each anchor that may be repeated, with a hash of all it can reach."""
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, length))
     reach = length - GRAM
 
@@ -113,15 +119,15 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
                 contents = [xxhash.xxh3_64_intdigest(text[a:b], p - a)
                             for a, b, p in zip(starts.tolist(), ends.tolist(), places.tolist())]
                 rows += [row] * len(places)
-                for column, values in zip(columns, (hashes, np.array(contents, np.uint64), starts, ends)):
+                for column, values in zip(columns, (hashes, np.array(contents, np.uint64), places, ends)):
                     column.append(values)
-            anchor, content, start, end = (np.concatenate(c) for c in columns)
+            anchor, content, place, end = (np.concatenate(c) for c in columns)
             yield pa.record_batch(
                 [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                 pa.array(start, pa.int32()), pa.array(end, pa.int32())], ["anchor", "content", "doc_id", "start", "end"])
+                 pa.array(place, pa.int32()), pa.array(end, pa.int32())], ["key", "content", "doc_id", "place", "end"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(found, f"anchor long, content long, doc_id {kind}, start int, end int")
+    return docs.mapInArrow(found, f"key long, content long, doc_id {kind}, place int, end int")
 
 
 def _repeats_in_shard(ids: np.ndarray, starts: np.ndarray, texts: list[bytes], length: int) -> list[tuple[int, int, int]]:
@@ -144,7 +150,7 @@ def _repeats_in_shard(ids: np.ndarray, starts: np.ndarray, texts: list[bytes], l
 
 
 def _border_repeats(borders: DataFrame, length: int) -> DataFrame:
-    """Repeated stretches (doc_id, start, end) among the texts of (anchor, doc_id, start, text), shard by shard."""
+    """Repeated stretches (doc_id, start, end) among the texts of (key, doc_id, start, text), shard by shard."""
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sorted_out(rows: pa.Table) -> pa.RecordBatch:
@@ -159,28 +165,60 @@ def _border_repeats(borders: DataFrame, length: int) -> DataFrame:
             waiting.append(batch)
             if sum(b.nbytes for b in waiting) >= BLOCK:
                 rows = pa.Table.from_batches(waiting)
-                last = rows["anchor"].to_numpy()
-                whole = int(np.searchsorted(last, last[-1]))  # the last anchor may go on
+                last = rows["key"].to_numpy()
+                whole = int(np.searchsorted(last, last[-1]))  # the last key may go on
                 if whole:
                     for at in _cuts(last[:whole], rows["text"]):
                         yield sorted_out(rows.slice(*at))
                     waiting = rows.slice(whole).to_batches()
         if waiting and (rows := pa.Table.from_batches(waiting)).num_rows:
-            for at in _cuts(rows["anchor"].to_numpy(), rows["text"]):
+            for at in _cuts(rows["key"].to_numpy(), rows["text"]):
                 yield sorted_out(rows.slice(*at))
 
     kind = borders.schema["doc_id"].dataType.simpleString()
-    return (borders.repartition("anchor").sortWithinPartitions("anchor")
+    return (borders.repartition("key").sortWithinPartitions("key")
             .mapInArrow(shard, f"doc_id {kind}, start int, end int"))
 
 
-def _cuts(anchor: np.ndarray, texts: pa.ChunkedArray) -> list[tuple[int, int]]:
-    """(first row, rows) of parts of about BLOCK bytes that keep each anchor's rows together."""
-    sizes = np.cumsum([len(t.as_buffer()) for t in texts.slice(0, len(anchor))])
-    groups = np.concatenate(([0], np.flatnonzero(np.diff(anchor)) + 1))
+def _cuts(key: np.ndarray, texts: pa.ChunkedArray) -> list[tuple[int, int]]:
+    """(first row, rows) of parts of about BLOCK bytes that keep each key's rows together."""
+    sizes = np.cumsum([len(t.as_buffer()) for t in texts.slice(0, len(key))])
+    groups = np.concatenate(([0], np.flatnonzero(np.diff(key)) + 1))
     block = sizes[groups] // BLOCK
     firsts = groups[np.concatenate(([True], np.diff(block) > 0))].tolist()
-    return [(a, b - a) for a, b in zip(firsts, [*firsts[1:], len(anchor)])]
+    return [(a, b - a) for a, b in zip(firsts, [*firsts[1:], len(key)])]
+
+
+def _told_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose content was there before, and the first of each content where a key has several (``contents``).
+
+    ``rows`` has key, content, doc_id, place and what else describes the content.
+    """
+    others = [c for c in rows.columns if c not in ("key", "content", "doc_id", "place")]
+    known = materialize(rows.groupBy("key", "content").agg(
+        F.min(F.struct("doc_id", "place", *others)).alias("first"), F.count("*").alias("times")), "contents")
+    earlier = known.where("times > 1").select("key", "content", F.struct("first.doc_id", "first.place").alias("first"))
+    repeated = rows.join(earlier, ["key", "content"]).where(F.struct("doc_id", "place") != F.col("first"))
+    several = materialize(known.groupBy("key").agg(F.count("*").alias("contents")).where("contents > 1"), "several")
+    return repeated, known.join(several, "key").select("key", "contents", "first.*")
+
+
+def _split(borders: DataFrame, length: int, width: int) -> DataFrame:
+    """Deal surroundings (doc_id, place, low, start, text) out by smaller ranges of ``width`` places.
+
+    A string has its anchor (at ``place`` in the document) ``low`` bytes or more from its start. Each part keeps
+    the text that its strings cover; its key is their core, the bytes that all of them share.
+    """
+    start, place, low = F.col("start"), F.col("place"), F.col("low")
+    lowest = F.greatest(low, place + length - start - F.octet_length("text"))  # strings end within the text
+    highest = F.least(low + width - 1, place - start)  # and start within it
+    lows = F.transform(F.sequence(F.lit(0), F.lit(SPLITS - 1)), lambda part: low + part * width)
+    parts = (borders.select("doc_id", "place", "start", "text", F.explode(lows).alias("low"))
+             .withColumns({"lowest": lowest, "highest": highest}).where("lowest <= highest"))
+    core = F.substring(F.col("text"), place - low - start + 1, F.lit(length - width + 1))
+    text = F.substring(F.col("text"), place - F.col("highest") - start + 1, F.col("highest") - F.col("lowest") + length)
+    return parts.select(F.xxhash64("low", core).alias("key"), F.xxhash64("highest", text).alias("content"), "doc_id", "place", "low",
+                        (place - F.col("highest")).alias("start"), text.alias("text"))
 
 
 def repeated_stretches(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -191,29 +229,23 @@ def repeated_stretches(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < GRAM:
         raise ValueError(f"strings must have {GRAM} bytes at least")
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    seen = materialize(_surroundings(docs, length), "surroundings")
-    first = F.min(F.struct("doc_id", "start", "end")).alias("first")
-    known = materialize(seen.groupBy("anchor", "content").agg(first, F.count("*").alias("times")), "contents")
-    earlier = known.where("times > 1").select("anchor", "content", "first")
-    whole = (seen.join(earlier, ["anchor", "content"])
-             .where(F.struct("doc_id", "start", "end") != F.col("first")).select("doc_id", "start", "end"))
-
-    several = materialize(known.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1"), "several")
-    borders = known.join(several, "anchor").select("anchor", "contents", "first.*")
-    text = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("end") - F.col("start"))
-    borders = materialize(borders.join(docs, "doc_id").select("anchor", "contents", "doc_id", "start", text.alias("text")), "borders")
-    in_shards = _border_repeats(borders.where(F.col("contents") <= MAX_IN_SHARD).drop("contents"), length)
-
-    crowded = borders.where((F.col("contents") > MAX_IN_SHARD) & (F.octet_length("text") >= length))
-    strings = materialize(
-        crowded.select("anchor", "doc_id", "start", "text", F.explode(F.sequence(F.lit(0), F.octet_length("text") - length)).alias("at"))
-        .select("anchor", F.xxhash64(F.substring("text", F.col("at") + 1, F.lit(length))).alias("string"), "doc_id",
-                (F.col("start") + F.col("at")).alias("start")), "strings")
-    firsts = materialize(strings.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-                         .where("n > 1").drop("n"), "first_strings")
-    one_by_one = (strings.join(firsts, ["anchor", "string"]).where(F.struct("doc_id", "start") != F.col("first"))
-                  .select("doc_id", "start", (F.col("start") + length).alias("end")))
-    return whole.union(in_shards).union(one_by_one)
+    width = length - GRAM + 1  # places that an anchor can have in a string
+    start = F.greatest(F.col("place") - (width - 1), F.lit(0))
+    repeated, borders = _told_apart(materialize(_surroundings(docs, length), "surroundings"))
+    found = [repeated.select("doc_id", start.alias("start"), "end")]
+    text = F.substring(F.col("text").cast("binary"), start + 1, F.col("end") - start)
+    borders = materialize(borders.join(docs, "doc_id").select(
+        "key", "contents", "doc_id", "place", F.lit(0).alias("low"), start.alias("start"), text.alias("text")), "borders")
+
+    for_shards = [borders.where(F.col("contents") <= MAX_IN_SHARD)]
+    while width > 1 and not (crowded := borders.where(F.col("contents") > MAX_IN_SHARD)).isEmpty():
+        width = -(-width // SPLITS)
+        repeated, borders = _told_apart(materialize(_split(crowded, length, width), "parts"))
+        found.append(repeated.select("doc_id", "start", (F.col("start") + F.octet_length("text")).alias("end")))
+        borders = materialize(borders, "borders")
+        for_shards.append(borders.where(F.col("contents") <= MAX_IN_SHARD))
+    in_shards = reduce(DataFrame.union, (b.select("key", "doc_id", "start", "text") for b in for_shards))
+    return reduce(DataFrame.union, [*found, _border_repeats(in_shards, length)])
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

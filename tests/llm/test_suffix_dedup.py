@@ -46,9 +46,9 @@ def texts():
     return [*ODD_TEXTS[:-3], "ab" * 400, "x" * 700, prose(3, 900), prose(3, 900)[:2000] + "!" + prose(3, 900)[2001:], *own, *own[:9], prose(4, 30) * 5]
 
 
-@pytest.mark.parametrize("max_in_shard", [suffix_dedup.MAX_IN_SHARD, 10])
+@pytest.mark.parametrize("max_in_shard", [suffix_dedup.MAX_IN_SHARD, 10, 1])
 def test_removed_bytes_equal_a_full_search(spark, texts, max_in_shard, monkeypatch):
-    """With a low limit, common passages take the way for anchors with very many surroundings."""
+    """With a low limit, common passages are split by the place of their anchor; with the lowest, down to single strings."""
     monkeypatch.setattr(suffix_dedup, "MAX_IN_SHARD", max_in_shard)
     rows = {r.doc_id: r for r in suffix_dedup.remove_repeats(make_docs(spark, texts), 100).collect()}
     assert [bytes(rows[i].kept) for i in range(len(texts))] == _expected(texts, 100)
