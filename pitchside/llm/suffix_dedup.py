@@ -218,7 +218,7 @@ def _split(borders: DataFrame, length: int, width: int) -> DataFrame:
     core = F.substring(F.col("text"), place - low - start + 1, F.lit(length - width + 1))
     text = F.substring(F.col("text"), place - F.col("highest") - start + 1, F.col("highest") - F.col("lowest") + length)
     return parts.select(F.xxhash64("low", core).alias("key"), F.xxhash64("highest", text).alias("content"), "doc_id", "place", "low",
-                        (place - F.col("highest")).alias("start"), text.alias("text"))
+                        (place - F.col("highest")).alias("start"), (place - F.col("lowest") + length).alias("end"), text.alias("text"))
 
 
 def repeated_stretches(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -241,7 +241,7 @@ def repeated_stretches(docs: DataFrame, length: int = 100) -> DataFrame:
     while width > 1 and not (crowded := borders.where(F.col("contents") > MAX_IN_SHARD)).isEmpty():
         width = -(-width // SPLITS)
         repeated, borders = _told_apart(materialize(_split(crowded, length, width), "parts"))
-        found.append(repeated.select("doc_id", "start", (F.col("start") + F.octet_length("text")).alias("end")))
+        found.append(repeated.select("doc_id", "start", "end"))  # so their text isn't shuffled
         borders = materialize(borders, "borders")
         for_shards.append(borders.where(F.col("contents") <= MAX_IN_SHARD))
     in_shards = reduce(DataFrame.union, (b.select("key", "doc_id", "start", "text") for b in for_shards))
