@@ -130,6 +130,12 @@ def capture_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     return nl.capture_diagnostics(r.inputs.captures, r.inputs.network_log, found)
 
 
+def visit_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, failures, bytes and waiting time that each host costs page visits, by step."""
+    i = Inputs.load(spark, root)
+    return nl.visit_traffic(i.network_log, i.captures)
+
+
 # ---- seasons -----------------------------------------------------------------
 
 def extract_season_options(spark: SparkSession, root: str) -> DataFrame:
@@ -358,7 +364,17 @@ def document_event_counts(spark: SparkSession, root: str) -> DataFrame:
 def documents_to_refetch(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents of no use: empty, of another match, or without events."""
     r = _replay(spark, root)
-    return md.documents_to_refetch(reports.document_index(r), r.stored_listing, _saved_documents(r))
+    return _unusable_documents(r, _saved_documents(r))
+
+
+def _unusable_documents(r: Replay, documents: DataFrame) -> DataFrame:
+    return md.documents_to_refetch(reports.document_index(r), r.stored_listing, documents)
+
+
+def next_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that the next capture should visit, and why, given all that runs have stored."""
+    r = _replay(spark, root)
+    return reports.next_visits(r, _unusable_documents(r, _saved_documents(r)))
 
 
 def expected_goals(spark: SparkSession, root: str) -> DataFrame:
@@ -367,6 +383,21 @@ def expected_goals(spark: SparkSession, root: str) -> DataFrame:
     return md.add_goal_chances(taken, materialize(md.learn_goal_chances(taken), "goal_chances"))
 
 
+def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's matches, passes, shots, goals and expected goals by season."""
+    r = _replay(spark, root)
+    documents = _saved_documents(r)
+    unusable = materialize(_unusable_documents(r, documents), "unusable")
+    return md.player_season_stats(documents, unusable, materialize(md.learn_goal_chances(md.shots(md.match_events(documents))), "goal_chances"))
+
+
+def document_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Fields in which a saved match document disagrees with the stored fixture of its match."""
+    r = _replay(spark, root)
+    monthly = _stored_fixtures(r).read_sql("SELECT * FROM monthly_matches")
+    return md.document_mismatches(_saved_documents(r), md.newest_fixtures(monthly))
+
+
 def expected_threat(spark: SparkSession, root: str) -> DataFrame:
     """Every pass with how likely play leads to a goal from where it starts and from where it ends."""
     made = materialize(md.moves(materialize(md.match_events(_saved_documents(_replay(spark, root))).drop("qualifiers"), "events")), "moves")
@@ -489,10 +520,14 @@ def ingest_new_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def season_standings(spark: SparkSession, root: str) -> DataFrame:
     """Each season's league table, by SQL over the stored monthly fixtures and their feed columns."""
-    r, store = _replay(spark, root, SEASONS_AND_FEEDS), scratch_path(spark, "stored")
+    return _stored_fixtures(_replay(spark, root, SEASONS_AND_FEEDS)).read_sql(standings.SEASON_STANDINGS)
+
+
+def _stored_fixtures(r: Replay) -> tables.StoredTables:
+    """The monthly fixtures of all runs as a stored table, with teams and scores."""
+    spark, store = r.inputs.spark, scratch_path(r.inputs.spark, "stored")
     tables.write_run_partition(ingest.monthly_rows(r), store, "monthly_matches")
-    stored = tables.StoredTables(spark, store, {"monthly_matches": standings.MONTHLY_WITH_SCORES})
-    return stored.read_sql(standings.SEASON_STANDINGS)
+    return tables.StoredTables(spark, store, {"monthly_matches": standings.MONTHLY_WITH_SCORES})
 
 
 # ---- streaming -------------------------------------------------------------------

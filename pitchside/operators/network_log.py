@@ -209,3 +209,31 @@ def capture_diagnostics(captures: DataFrame, log: DataFrame, targets: DataFrame,
                        F.array().cast("array<string>")).alias("first_urls"),
         )
     )
+
+
+def visit_traffic(log: DataFrame, captures: DataFrame) -> DataFrame:
+    """What each host costs page visits, by step: requests, failures, bytes and seconds of waiting.
+
+    A request is known by its id within a visit. Its last sending entry counts
+    (redirects send again under the same id), and its last end. Repeated log
+    entries change nothing. Requests are summed up by visit and host before they
+    meet others, so a host that every page asks for is no hot key.
+    """
+    sent, finished, failed = "Network.requestWillBeSent", "Network.loadingFinished", "Network.loadingFailed"
+    entries = _parsed(log).select(
+        "capture_id", "seq", _get("$.message.method").alias("method"), _get("$.message.params.requestId").alias("request_id"),
+        _get("$.message.params.request.url").alias("url"), _get("$.message.params.timestamp", "double").alias("at"),
+        _get("$.message.params.encodedDataLength", "double").cast("bigint").alias("length"))
+    is_sent = F.col("method") == sent
+    last = lambda of, *columns: F.max_by(F.struct(*columns), F.when(of, F.col("seq")))
+    requests = (entries.where(F.col("method").isin(sent, finished, failed) & F.col("request_id").isNotNull())
+                .groupBy("capture_id", "request_id")
+                .agg(last(is_sent, "method", "url", "at").alias("sent"), last(~is_sent, "method", "at", "length").alias("end"))
+                .where("sent is not null"))
+    host = F.when(F.col("sent.url").contains("://"), F.lower(F.regexp_extract("sent.url", "(?s)^.*?://([^/:?#]*)", 1)))
+    by_visit = requests.groupBy("capture_id", host.alias("host")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("end.method") == failed).alias("failed"), F.count_if(F.col("end").isNull()).alias("unended"),
+        F.sum(F.when(F.col("end.method") == finished, F.col("end.length"))).alias("bytes"), F.sum(F.col("end.at") - F.col("sent.at")).alias("seconds"))
+    totals = [F.sum(c).alias(c) for c in ("requests", "failed", "unended")]
+    return (by_visit.join(captures.select("capture_id", "step").distinct(), "capture_id").groupBy("step", "host")
+            .agg(F.count("*").alias("visits"), *totals, *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("bytes", "seconds"))))

@@ -1,4 +1,4 @@
-"""Match analysis over a table of saved documents: events, shots, passes, and documents to fetch again.
+"""Match analysis over a table of saved documents: events, shots, passes, players, and documents that are wrong.
 
 All functions take ``documents``, one row per match path: match_path, run_id,
 created_ts and doc, the document as a variant. An ingest stores such a table
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside import DEFAULT_SITE_ROOT
+from pitchside.functions.columns import last_segment, parse_kickoff
 from pitchside.session import materialize
 
 SHOTS = ("Goal", "SavedShot", "MissedShots", "ShotOnPost")
@@ -78,15 +79,56 @@ def documents_to_refetch(index: DataFrame, listing: DataFrame, documents: DataFr
                     F.concat(F.lit(f"{site_root.rstrip('/')}/matches/"), F.col("match_id").cast("string"), F.lit("/live")).alias("match_url")))
 
 
+def newest_fixtures(monthly: DataFrame) -> DataFrame:
+    """Of stored monthly fixtures, the newest row of each match id."""
+    order = F.struct("created_ts", "run_id", "starttime", "date", "capture_id", "pos")
+    columns = ["starttime", "homeTeamId", "awayTeamId", "homeScore", "awayScore"]
+    return monthly.where("id is not null").groupBy("id").agg(F.max_by(F.struct(*columns), order).alias("f")).select("id", "f.*")
+
+
+def document_mismatches(documents: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Where a saved document disagrees with the fixture of its match: one row per match path and field.
+
+    ``fixtures`` has one row per match id (:func:`newest_fixtures`). Numbers are
+    compared as whole numbers, kick-offs as times. A value that is missing or
+    can't be read disagrees with nothing.
+    """
+    def whole(text: Column) -> Column:
+        number = text.try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number).try_cast("bigint").cast("string")
+
+    def kickoff(text: Column) -> Column:
+        return F.when(parse_kickoff(text).isNotNull(), text)  # only one text stands for each time
+
+    in_doc = lambda path: F.try_variant_get("doc", f"$.{path}", "string")
+    goals = lambda side: F.nullif(F.regexp_extract(in_doc("matchCentreData.score"), r"^\s*(\d+)\s*:\s*(\d+)\s*$", side), F.lit(""))
+    read = documents.select("match_path", "run_id", whole(last_segment(F.col("match_path"))).alias("path_id"), F.struct(
+        whole(in_doc("matchId")).alias("match_id"), whole(in_doc("matchCentreData.home.teamId")).alias("home_team"),
+        whole(in_doc("matchCentreData.away.teamId")).alias("away_team"), kickoff(in_doc("matchCentreData.startTime")).alias("kickoff"),
+        whole(goals(1)).alias("home_score"), whole(goals(2)).alias("away_score")).alias("own"))
+    stored = fixtures.select(F.col("id").cast("string").alias("path_id"), F.struct(
+        whole(F.col("homeTeamId")).alias("home_team"), whole(F.col("awayTeamId")).alias("away_team"), kickoff(F.col("starttime")).alias("kickoff"),
+        whole(F.col("homeScore")).alias("home_score"), whole(F.col("awayScore")).alias("away_score")).alias("stored"))
+    fields = ["home_team", "away_team", "kickoff", "home_score", "away_score"]
+    pairs = [("match_id", F.col("path_id"), F.col("own.match_id")), *((f, F.col(f"stored.{f}"), F.col(f"own.{f}")) for f in fields)]
+    compared = F.array(*(F.struct(F.lit(name).alias("field"), a.alias("fixture_value"), b.alias("document_value")) for name, a, b in pairs))
+    return (read.join(stored, "path_id", "left").select("match_path", "run_id", F.inline(compared))
+            .where(F.col("fixture_value") != F.col("document_value"))  # also false if one is null
+            .select("match_path", "field", "run_id", "fixture_value", "document_value"))
+
+
 # ---- expected goals ---------------------------------------------------------------
 
-def shots(events: DataFrame) -> DataFrame:
-    """Every shot with a position: its distance from the goal in metres, and the angle in radians that the goal fills."""
+def shots(events: DataFrame, *keep: str) -> DataFrame:
+    """Every shot with a position: its distance from the goal in metres, and the angle in radians that the goal fills.
+
+    ``keep`` names further columns of the events to keep.
+    """
     ahead, aside = (100 - F.col("x")) / 100 * PITCH_LENGTH, (F.col("y") - 50) / 100 * PITCH_WIDTH
     # The angle between the lines to both posts, from their cross and dot products.
     angle = F.atan2(F.abs(ahead) * GOAL_WIDTH, ahead * ahead + aside * aside - (GOAL_WIDTH / 2) ** 2)
     return (events.where(F.col("event_type").isin(*SHOTS) & F.col("x").isNotNull() & F.col("y").isNotNull())
-            .select("match_path", "pos", F.hypot(ahead, aside).alias("distance"), angle.alias("angle"),
+            .select("match_path", "pos", *keep, F.hypot(ahead, aside).alias("distance"), angle.alias("angle"),
                     (F.col("event_type") == "Goal").alias("is_goal")))
 
 
@@ -131,6 +173,41 @@ def add_goal_chances(taken: DataFrame, learned: DataFrame) -> DataFrame:
     return taken.withColumn("xg", _goal_chance(w.constant, w.distance, w.angle))
 
 
+def player_season_stats(documents: DataFrame, unusable: DataFrame, learned: DataFrame) -> DataFrame:
+    """Each player's season: matches, passes, shots, goals and expected goals.
+
+    Match paths end in season, month and match id. A match saved under several
+    months counts once, by its newest document. Documents listed in ``unusable``
+    (match_path) don't count. ``learned`` holds the parameters of
+    :func:`learn_goal_chances`.
+    """
+    segment = lambda at: F.try_element_at(F.split("match_path", "/"), F.lit(at))
+    age = F.struct("created_ts", "run_id", "match_path")
+    usable = documents.join(unusable.select("match_path"), "match_path", "left_anti").withColumn("season_id", segment(-3))
+    # The newest document of each match is chosen before any is read.
+    newest = usable.groupBy("season_id", segment(-1).alias("match")).agg(F.max(age).alias("age")).select("season_id", "age", "age.match_path")
+    counted = usable.drop("season_id").join(newest, "match_path")
+
+    events = match_events(counted).where("player_id is not null")
+    times = lambda condition, name: F.count_if(condition).alias(name)
+    is_pass = F.col("event_type") == "Pass"
+    played = events.groupBy("match_path", "player_id").agg(
+        times(is_pass, "passes"), times(is_pass & (F.col("outcome") == "Successful"), "passes_completed"),
+        times(F.col("event_type").isin(*SHOTS), "shots"), times(F.col("event_type") == "Goal", "goals"))
+    chances = add_goal_chances(shots(events, "player_id"), learned).groupBy("match_path", "player_id").agg(F.sum("xg").alias("xg"))
+    sums = (played.join(chances, ["match_path", "player_id"], "left").join(newest.select("match_path", "season_id"), "match_path")
+            .groupBy("season_id", "player_id")
+            .agg(F.count("*").alias("matches"), *(F.sum(c).alias(c) for c in ("passes", "passes_completed", "shots", "goals")),
+                 F.coalesce(F.sum("xg"), F.lit(0.0)).alias("xg")))
+
+    names = F.try_variant_get("doc", "$.matchCentreData.playerIdNameDictionary", "map<string,string>")
+    named = (counted.select("season_id", "age", F.explode(names).alias("player", "name")).where("name is not null")
+             .groupBy("season_id", "player").agg(F.max_by("name", "age").alias("player_name")))
+    same = sums.season_id.eqNullSafe(named.season_id) & (sums.player_id.cast("string") == named.player)
+    return sums.join(named, same, "left").select(
+        sums.season_id, "player_id", "player_name", "matches", "passes", "passes_completed", "shots", "goals", "xg")
+
+
 # ---- expected threat --------------------------------------------------------------
 
 def _zone(x: Column, y: Column) -> Column:

@@ -240,6 +240,43 @@ def run_summary(r: Replay) -> DataFrame:
     )
 
 
+def next_visits(r: Replay, unusable: DataFrame, as_of: dt.datetime = COVERAGE_AS_OF) -> DataFrame:
+    """Pages that the next capture should visit, each with the first reason that holds.
+
+    These are tournaments without stored seasons, seasons that lack months, played
+    matches without a document, and matches whose document is of no use
+    (``unusable``: match_path, match_id, match_url), which only a forced run replaces.
+    ``failures`` tells how often a match has failed so far.
+    """
+    seasons = latest_seasons(r).select(F.col("tournament_name").alias("of"), "id", "url")
+    tournaments = r.inputs.tournaments.select("tournament_name", F.col("tournament_url").alias("url")).distinct()
+    no_seasons = tournaments.join(seasons, F.col("tournament_name") == F.col("of"), "left_anti")
+    missing = missing_month_feeds(r).groupBy("tournament_name", "season_id").agg(F.sort_array(F.collect_set("date")).alias("months"))
+    no_months = seasons.join(missing, F.col("of").eqNullSafe(F.col("tournament_name")) & (F.col("id") == F.col("season_id")))
+
+    matches = r.matches_step.select("match_id", "match_path", "match_url").distinct()
+    stored = matches.join(document_index(r).select("match_path"), "match_path", "left_semi").select("match_id")
+    kickoffs = latest_fixtures(r).select(F.col("id").alias("match_id"), "starttime", F.lit(as_of).cast("timestamp").alias("as_of"))
+    no_document = matches.join(stored, "match_id", "left_anti").join(with_played(kickoffs).where("played"), "match_id")
+    failures = scrape_runs_audit(r).where("status = 'failed'").groupBy("match_id").agg(F.count("*").alias("failures"))
+    tournament = F.nullif(F.regexp_extract("match_path", "(?s)^(.*)/[^/]*/[^/]*/[^/]*$", 1), F.lit(""))
+
+    def visits(rows: DataFrame, order: int, step: str, reason: str) -> DataFrame:
+        months = F.col("months") if "months" in rows.columns else F.lit(None).cast("array<string>")
+        failed = F.lit(None).cast("bigint")
+        if step == "events":
+            rows = (rows.where("match_url is not null").join(failures, "match_id", "left")
+                    .withColumns({"tournament_name": tournament, "url": F.col("match_url")}))
+            failed = F.coalesce("failures", F.lit(0)).cast("bigint")
+        why = F.struct(F.lit(step).alias("step"), F.lit(reason).alias("reason"), months.alias("months"), failed.alias("failures"))
+        return rows.select("tournament_name", "url", F.lit(order).alias("order"), why.alias("why"))
+
+    found = [visits(no_seasons, 1, "seasons", "no_seasons"), visits(no_months, 2, "matches", "missing_months"),
+             visits(no_document, 3, "events", "no_document"), visits(unusable, 4, "events", "unusable_document")]
+    return (reduce(DataFrame.unionByName, found).groupBy("tournament_name", "url").agg(F.min_by("why", "order").alias("why"))
+            .select("tournament_name", "url", "why.*"))
+
+
 def rejected_rows(r: Replay, steps: tuple[str, ...] = ("seasons", "matches")) -> DataFrame:
     """Captured items that the extraction of the given steps cannot use, each with a reason."""
     parts = {"seasons": _rejected_seasons, "matches": _rejected_fixtures}
