@@ -21,7 +21,7 @@ from pitchside.operators import responses as rs
 from pitchside.plans import match_data as md
 from pitchside.plans import reports
 from pitchside.plans.replay import Replay, list_stored_documents as _listed
-from pitchside.plans import ingest, standings
+from pitchside.plans import attempts, ingest, standings
 from pitchside.session import materialize, scratch_path
 from pitchside.sources import documents as docs
 from pitchside.sources import tables
@@ -436,6 +436,11 @@ def restart_run(spark: SparkSession, root: str) -> DataFrame:
     return reports.restart_run(_replay(spark, root))
 
 
+def stored_table_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each run keeps in each stored table, and the rows that its restarts replaced."""
+    return attempts.stored_table_history(Inputs.load(spark, root), scratch_path(spark, "history"))
+
+
 def approx_distinct_urls(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct response URLs per tournament and step."""
     return reports.approx_distinct_urls(_replay(spark, root))

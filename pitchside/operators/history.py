@@ -35,6 +35,11 @@ def valid_at(version_key: Column, valid_to: Column, at: Column) -> Column:
     return (version_key <= at) & (valid_to.isNull() | (at < valid_to))
 
 
+def valid_before(version_key: Column, valid_to: Column, at: Column) -> Column:
+    """The version is the newest one that a run earlier than run key ``at`` stored."""
+    return (version_key < at) & (valid_to.isNull() | (at <= valid_to))
+
+
 def global_rank(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
     """1-based rank of every row by ``order`` without funnelling rows into one task.
 

@@ -67,14 +67,21 @@ TAKEN_FILES = _schema(("path", StringType), ("size", LongType), ("modified", Tim
 INGESTED_RUNS = _schema(("attempt", IntegerType), ("as_of", TimestampType))
 
 
-def stored_rows(r: Replay) -> dict[str, DataFrame]:
-    """Rows each stored table receives, with their ``run_id``, in write order."""
-    captures_run = r.inputs.captures.select("capture_id", "run_id")
+def step_rows(r: Replay) -> dict[str, DataFrame]:
+    """Rows that the three steps store in their tables, with their ``run_id``, in write order."""
     return {
         "seasons": r.seasons_step.select(*SEASONS.fieldNames(), "run_id"),
         "monthly_matches": monthly_rows(r),
         "season_matches": r.matches_step.select(*SEASON_MATCHES.fieldNames(), "run_id"),
         "scrape_runs": reports.scrape_runs_audit(r).withColumn("run_id", F.col("scrape_run_id")),
+    }
+
+
+def stored_rows(r: Replay) -> dict[str, DataFrame]:
+    """Rows each stored table receives, with their ``run_id``, in write order."""
+    captures_run = r.inputs.captures.select("capture_id", "run_id")
+    return {
+        **step_rows(r),
         "match_documents": reports.saved_documents(r),
         "rejects": reports.rejected_rows(r).join(captures_run, "capture_id", "left"),
         "log_quarantine": nl.unparseable_entries(r.inputs.network_log).join(captures_run, "capture_id", "left"),

@@ -30,6 +30,9 @@ from pitchside.session import materialize
 from pitchside.sources.inputs import Inputs
 
 WORKLIST_COLUMNS = ["match_id", "match_path", "match_url", "date", "season_id"]
+# Columns of a run (r) and of the season version (v) that it selects.
+SELECTED_SEASON = ["r.run_id", "v.id", "r.tournament_name", "v.url", "v.season_prefix", "v.start_year",
+                   "r.attempt", "r.run_key", "r.as_of", "r.force_matches"]
 
 
 def resolve_runs(run_requests: DataFrame, tournaments: DataFrame) -> DataFrame:
@@ -220,8 +223,8 @@ class Replay:
     def seasons_step(self) -> DataFrame:
         """Season rows each run stores: new to the tournament, or all when forced."""
         return materialize(
-            self.extracted_seasons.join(self.season_first, ["tournament_name", "id"])
-            .where(F.col("force_seasons") | (F.col("run_key") == F.col("first_key")))
+            self.extracted_seasons.join(self.season_first, ["tournament_name", "id"], "left")
+            .where(F.col("force_seasons") | F.coalesce(F.col("first_key") >= F.col("run_key"), F.lit(True)))
             .select("id", "url", "season_prefix", "tournament_prefix", "tournament_name", "start_year",
                     F.col("as_of").alias("created_ts"), "run_id", "run_key"),
             "seasons_step")
@@ -240,20 +243,23 @@ class Replay:
         return _by_mode(e, modes, ["run_id", "tournament_name", "id"])
 
     @cached_property
-    def select_seasons(self) -> DataFrame:
-        """Per run, its tournament's stored seasons as of the run, newest row per id."""
+    def season_versions(self) -> DataFrame:
+        """Every stored row of each season, and from when to when it is the newest."""
         stored = self._with_stored(self.seasons_step, "seasons",
                                    ["tournament_name", "id", "url", "season_prefix", "start_year", "run_key"])
-        versions = with_validity(stored, ["tournament_name", "id"]).alias("v")
+        return with_validity(stored, ["tournament_name", "id"])
+
+    @cached_property
+    def select_seasons(self) -> DataFrame:
+        """Per run, its tournament's stored seasons as of the run, newest row per id."""
+        versions = self.season_versions.alias("v")
         runs = self.runs.alias("r")
         cond = (
             (F.col("r.tournament_name") == F.col("v.tournament_name"))
             & valid_at(F.col("v.run_key"), F.col("v.valid_to"), F.col("r.run_key"))
             & (F.col("r.season").isNull() | (F.col("v.id") == F.col("r.season")))
         )
-        return runs.join(versions, cond).select(
-            "r.run_id", "v.id", "r.tournament_name", "v.url", "v.season_prefix", "v.start_year",
-            "r.attempt", "r.run_key", "r.as_of", "r.force_matches")
+        return runs.join(versions, cond).select(*SELECTED_SEASON)
 
     def flag_current_season(self) -> DataFrame:
         """The selected season with the numerically largest id is current."""
@@ -360,18 +366,26 @@ class Replay:
 
     # ---- events --------------------------------------------------------------
 
+    @cached_property
+    def match_first(self) -> DataFrame:
+        """Each stored season match with the first run that stored it."""
+        return first_key(self._with_stored(self.matches_step, "season_matches", [*WORKLIST_COLUMNS, "run_key"]),
+                         WORKLIST_COLUMNS, "sm_key")
+
     @cached_property
     def available_matches(self) -> DataFrame:
         """Each stored season match with its tournament and the first run that sees it."""
-        sm = first_key(self._with_stored(self.matches_step, "season_matches", [*WORKLIST_COLUMNS, "run_key"]),
-                       WORKLIST_COLUMNS, "sm_key")
         seasons = self.season_first.withColumnRenamed("id", "season_id")
-        return materialize(sm.join(seasons, "season_id").select(
+        return materialize(self.match_first.join(seasons, "season_id").select(
             "tournament_name", *WORKLIST_COLUMNS, F.greatest("sm_key", "first_key").alias("avail_key")), "available")
 
+    def _sees_match(self) -> Column:
+        """Whether a run (r) finds an available match (a) in the stored tables."""
+        return (F.col("r.tournament_name") == F.col("a.tournament_name")) & (F.col("a.avail_key") <= F.col("r.run_key"))
+
     def _worklist(self, scope_filter: Column | None) -> DataFrame:
         r, a = self.runs.alias("r"), self.available_matches.alias("a")
-        cond = (F.col("r.tournament_name") == F.col("a.tournament_name")) & (F.col("a.avail_key") <= F.col("r.run_key"))
+        cond = self._sees_match()
         if scope_filter is not None:
             cond = cond & scope_filter
         return r.join(a, cond).select(
@@ -391,14 +405,19 @@ class Replay:
         parts = [self.worklist_for(scope) for scope in ("range", "season", "match", "all")]
         return reduce(DataFrame.unionByName, parts)
 
-    def attach_start_time(self, worklist: DataFrame) -> DataFrame:
-        """Kick-off text of each work-list match, from the newest stored fixture row."""
+    @cached_property
+    def kickoff_versions(self) -> DataFrame:
+        """Every stored kick-off text of each match, and from when to when it is the newest."""
         per_run = (
             self._with_stored(self.stored_fixtures, "monthly_matches", ["id", "starttime", "run_key"])
             .groupBy("id", "run_key")
             .agg(F.max("starttime").alias("starttime"))
         )
-        versions = with_validity(per_run, ["id"]).alias("v")
+        return with_validity(per_run, ["id"])
+
+    def attach_start_time(self, worklist: DataFrame) -> DataFrame:
+        """Kick-off text of each work-list match, from the newest stored fixture row."""
+        versions = self.kickoff_versions.alias("v")
         w = worklist.alias("w")
         cond = (F.col("w.match_id") == F.col("v.id")) & valid_at(
             F.col("v.run_key"), F.col("v.valid_to"), F.col("w.run_key"))
