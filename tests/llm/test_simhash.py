@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -46,21 +47,29 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(roots))
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2])
-def test_links_connect_all_near_fingerprints(spark, distance):
+@pytest.mark.parametrize("distance, max_part", [(0, 40), (1, 40), (2, 40), (2, 2), (2, 2000)])
+def test_links_connect_all_near_fingerprints(spark, distance, max_part):
     draw = random.Random(5)
     values = {0}
     while len(values) < 150:  # a dense cloud, and some far away
         values.add(draw.choice(sorted(values)) ^ 1 << draw.randrange(64) if draw.random() < 0.8 else draw.getrandbits(64))
     values = sorted(values)
     signed = [v - 2**64 if v >= 2**63 else v for v in values]
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), distance).collect()
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), distance, max_part).collect()
     linked = {(r.a, r.b) for r in links}
     assert all(((a ^ b) % 2**64).bit_count() <= distance for a, b in linked)
     by_links = _roots(signed, lambda a, b: (a, b) in linked or (b, a) in linked)
     assert by_links == _roots(values, lambda a, b: (a ^ b).bit_count() <= distance)
 
 
+def test_near_pairs_of_scattered_fingerprints():
+    draw = random.Random(8)
+    values = [draw.getrandbits(64) for _ in range(400)]
+    values += [v ^ 1 << draw.randrange(64) ^ 1 << draw.randrange(64) for v in values[:100]]
+    pairs = {tuple(sorted(p)) for p in simhash.near_pairs(np.array(values, np.uint64), 2)}
+    assert pairs == {(i, j) for j in range(len(values)) for i in range(j) if (values[i] ^ values[j]).bit_count() <= 2}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1300)] + [(5000, 5000)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
