@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,7 +38,7 @@ NAME_CHARACTERS = string.ascii_letters + string.digits + "_.-"
 TYPE = re.compile(r"""[ \t]*+(?:&(?:'\w++[ \t]++)?)?[A-Za-z_][\w.]*+(?>[\[<][^=:;\n]*[\]>])?\??+(?:[ \t]*+\|[ \t]*+[A-Za-z_][\w.]*+)*+[ \t]*+=(?!=)""")
 #: What stands behind a separator: a quoted literal, or a bare word to the end of its line or statement. Nothing is
 #: tried twice, so that values and blanks can have any length.
-VALUE = re.compile(r"""[=:>]{0,2}+[ \t]*+(?:(["'`])(?P<quoted>[^"'`\n]++)\1|(?P<bare>[A-Za-z0-9_+/.\-]++=*+)[ \t]*+(?=[;,)}\r\n]|$))""")
+VALUE = re.compile(r"""[=:>]{0,2}+[ \t]*+(?:(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n])++)\1|(?P<bare>[A-Za-z0-9_+/.\-]++=*+)[ \t]*+(?=[;,)}\r\n]|$))""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 #: How strongly the words of a name say that its value is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "credential": 0.9,
@@ -107,9 +109,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
         spans += [("assign", m.start(), m.end(), 1.0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", m.start(), m.end(), 1.0) for m in ACCESS.finditer(text)]
     spans += [("hex", m.start(), m.end(), 1.0) for m in HEX.finditer(text)]
-    covered = [(start, end) for _, start, end, _ in spans]
+    # Of the spans that start up to a literal, the one that reaches farthest tells whether any covers it.
+    covered = sorted((start, end) for _, start, end, _ in spans)
+    starts, reach = [start for start, _ in covered], [0, *accumulate((end for _, end in covered), max)]
     spans += [("literal", start, end, score) for start, end, score in assigned_literals(text)
-              if not any(a <= start and end <= b for a, b in covered)]
+              if reach[bisect_right(starts, start)] < end]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -39,6 +39,18 @@ def test_long_values_wide_blanks_and_types():
     assert _found(f'colour: str = "{made_up}"\ndef connect(credentials: str): ...') == []
 
 
+def test_quotes_inside_literals():
+    """Values made up for the test."""
+    assert _found("""credentials = "n0t-A-r'eal-0ne-99"\n""") == [("literal", "n0t-A-r'eal-0ne-99")]
+    assert _found(r"""credentials = "n0t-A-r\"eal-0ne-99";""") == [("literal", r"n0t-A-r\"eal-0ne-99")]
+
+
+def test_literals_inside_fixed_shapes_are_not_repeated():
+    text = "".join(f'auth_token = "Made-Up-{i:05}-Zx"\ndb.credentials = "Made-Up-{i:05}-Qy"\n' for i in range(4000))
+    spans = secret_scan.find_secrets(text)
+    assert [k for k, *_ in spans] == ["assign", "literal"] * 4000
+
+
 def test_prose_and_placeholders_are_left_alone():
     for text in ("The key: patience. Note: auth = good manners.", "credentials = changeme", "auth_token_count = 1234567890",
                  "He said: the password is long forgotten.", "private_key_path: /etc/keys/Server-0123.pem"):
