@@ -129,7 +129,8 @@ class Model:
                 best[token] = max(best.get(token, 0.0), 0.0 if is_quoted else 1.0)
             for token, free in best.items():
                 exact, close = hits[token]
-                abuse, quoted, misspelled = abuse + exact * free, quoted + exact * (1 - free), misspelled + close
+                abuse, misspelled = abuse + exact * free, misspelled + close * free
+                quoted += (exact + close) * (1 - free)
             reach, first = 100, 0
             for last, i in enumerate(places):
                 while i - places[first] > reach:

@@ -32,6 +32,12 @@ def test_quotation_is_told_from_abuse():
     assert model.sums("Such a grumblr!")[3] == 3.0
 
 
+def test_quotation_covers_misspelled_terms():
+    model = toxicity.Model({"grumbler": 3.0})
+    abuse, quoted = model.sums("Such a grumblr!"), model.sums('He wrote the word "grumblr" down.')
+    assert abuse[3] > 0 == abuse[2] and quoted[2] > 0 == quoted[3]
+
+
 def test_learned_terms_find_held_out_texts(spark, no_docs):
     toxic = [i % 4 == 0 for i in range(400)]
     texts = [prose(i, 60) + (f" zorkelig{'abc'[i % 3]} vompf{i % 5} " if t else " fine ") + prose(-i, 20) for i, t in enumerate(toxic)]
