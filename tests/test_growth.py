@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from pitchside.operators import live_pages
 from pitchside.session import materialize
 from pitchside.sources.inputs import Inputs
 
@@ -17,3 +18,10 @@ def test_documents_are_stored_whole(spark):
     stored = materialize(spark.range(50).selectExpr("parse_json('{\"matchId\": ' || id || '}') AS doc"))
     file = next(Path(name.removeprefix("file:").replace("///", "/")) for name in stored.inputFiles())
     assert [column.path for column in pq.ParquetFile(file).schema] == ["doc.value", "doc.metadata"]
+
+
+def test_payload_loses_edge_space_and_one_semicolon(spark):
+    texts = ["{a: 1};\r\n    ", " \n{a: 1}", "{a: '; '} ;;\n", ";", "  ", "", "{a: 1};\u2028"]
+    rows = spark.createDataFrame([(i, f'x; require.config.params["args"] = {text}') for i, text in enumerate(texts)], "i int, s string")
+    found = [row.p for row in rows.orderBy("i").select(live_pages.payload_of(rows.s).alias("p")).collect()]
+    assert found == ["{a: 1}", "{a: 1}", "{a: '; '} ;", "", "", "", "{a: 1}"]
