@@ -227,7 +227,7 @@ def added_items(r: Replay) -> DataFrame:
     parts = {
         "season": r.seasons_step.withColumnRenamed("season_prefix", "path"),
         "match": r.matches_step.withColumnRenamed("match_path", "path"),
-        "document": r.classified.where("status = 'saved'").select("run_id", F.col("match_path").alias("path"), F.col("as_of").alias("created_ts")),
+        "document": r.saved.select("run_id", F.col("match_path").alias("path"), F.col("as_of").alias("created_ts")),
     }
     return reduce(DataFrame.unionByName, (
         rows.select("run_id", F.lit(item).alias("item"), "path", "created_ts").distinct() for item, rows in parts.items()))

@@ -7,12 +7,33 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from pitchside.operators import live_pages
+from pitchside.operators.history import with_validity
+from pitchside.plans import reports
+from pitchside.plans.replay import Replay
 from pitchside.session import materialize
 from pitchside.sources.inputs import Inputs
 
 from .conftest import table_dir
 
 
+def test_unchanged_versions_are_left_out(spark):
+    rows = [(7, None, 1), (7, None, 2), (7, "a", 3), (7, "a", 4), (7, "b", 5), (7, "a", 6), (8, "a", 2)]
+    found = with_validity(spark.createDataFrame(rows, "id int, starttime string, run_key int"), ["id"])
+    assert sorted(tuple(row) for row in found.orderBy("id", "run_key").collect() if row.id == 7 and row.run_key > 1) == [
+        (7, "a", 3, 5), (7, "a", 6, None), (7, "b", 5, 6)]
+    assert found.where("starttime is null").select("run_key", "valid_to").collect() == [(1, 3)]
+
+
+def test_saved_documents_need_no_whole_work_lists(spark):
+    r = Replay(Inputs.load(spark, table_dir("sf0.01")))
+    documents = reports.saved_documents(r)
+    assert "classified" not in vars(r) and "scoped_worklist" not in vars(r)
+    columns = ["run_id", "match_path", "capture_id", "url"]
+    saved = sorted(r.saved.select(*columns).collect())
+    assert saved and saved == sorted(r.classified.where("status = 'saved'").select(*columns).collect())
+    assert documents.count() == len({row.match_path for row in saved})
+
+
 def test_documents_are_stored_whole(spark):
     Inputs.load(spark, table_dir("sf0.01"))
     stored = materialize(spark.range(50).selectExpr("parse_json('{\"matchId\": ' || id || '}') AS doc"))
