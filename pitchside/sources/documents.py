@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from pitchside.session import DOCUMENT_TASK_SIZE, task_sizes
+
 DOCUMENT_NAME = "events.json"
 FORMAT_NAME = "pitchside_documents"
 
@@ -78,8 +80,9 @@ def write_match_documents(df: DataFrame, root: str) -> None:
     # Ship the writer classes with the job, so executors need no installed package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(MatchDocumentSource)
-    (df.select("match_path", "document").write.format(FORMAT_NAME)
-     .mode("append").option("path", root).save())
+    with task_sizes(spark, usual=DOCUMENT_TASK_SIZE):
+        (df.select("match_path", "document").write.format(FORMAT_NAME)
+         .mode("append").option("path", root).save())
 
 
 def _local_root(root: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from pitchside.session import materialize
+from pitchside.session import materialize, task_sizes
 
 RUN_COLUMN = "run_id"
 # True in the only row of a partition that a rerun has emptied; other files lack the column.
@@ -56,11 +56,13 @@ def _partition_files(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def _overwrite(df: DataFrame, root: str, table: str) -> None:
-    # Few files a run, and several tasks for a very large one.
-    (df.hint("rebalance", RUN_COLUMN).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(RUN_COLUMN)
-     .parquet(table_path(root, table)))
+    # Few files a run, and several tasks for a very large one. A partition takes a while to write however few
+    # bytes it has, and Spark would put thousands of small runs into one task.
+    with task_sizes(df.sparkSession, least="1k"):
+        (df.hint("rebalance", RUN_COLUMN).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(RUN_COLUMN)
+         .parquet(table_path(root, table)))
 
 
 def _with_run_column(schema: StructType) -> StructType:

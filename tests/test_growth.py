@@ -11,6 +11,7 @@ from pitchside.operators.history import with_validity
 from pitchside.plans import reports
 from pitchside.plans.replay import Replay
 from pitchside.session import materialize
+from pitchside.sources import tables
 from pitchside.sources.inputs import Inputs
 
 from .conftest import table_dir
@@ -46,3 +47,20 @@ def test_payload_loses_edge_space_and_one_semicolon(spark):
     rows = spark.createDataFrame([(i, f'x; require.config.params["args"] = {text}') for i, text in enumerate(texts)], "i int, s string")
     found = [row.p for row in rows.orderBy("i").select(live_pages.payload_of(rows.s).alias("p")).collect()]
     assert found == ["{a: 1}", "{a: 1}", "{a: '; '} ;", "", "", "", "{a: 1}"]
+
+
+def test_small_runs_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id", "'run-' || id AS run_id")
+    tables.write_run_partition(rows, str(tmp_path), "small")
+    files = [file.name for file in (tmp_path / "raw/small").rglob("part-*.parquet")]
+    assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 1
+
+
+def test_documents_are_parsed_by_small_tasks(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        texts = spark.range(400_000).selectExpr("id % 1000 AS k", "sha2(string(id), 512) AS text").groupBy("k").agg({"text": "collect_list"})
+        stored = materialize(texts.selectExpr("k", "to_variant_object(`collect_list(text)`) AS doc"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(stored.inputFiles()) >= 12  # 51 MB, of which half are left when compressed
