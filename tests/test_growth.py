@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from pitchside.operators import live_pages
+from pitchside.operators import live_pages, pages
 from pitchside.operators.history import with_validity
 from pitchside.plans import reports
 from pitchside.plans.replay import Replay
@@ -56,6 +56,13 @@ def test_small_runs_are_written_by_several_tasks(spark, tmp_path):
     assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 1
 
 
+def test_live_pages_are_searched_for_their_script_once(spark):
+    found = spark.createDataFrame([(1, "live", "u", 1, "r", "<script></script>")],
+                                  "capture_id long, kind string, url string, seq long, request_id string, body string")
+    plan = pages.parse_pages(found)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("<script") == 1
+
+
 def test_documents_are_parsed_by_small_tasks(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
