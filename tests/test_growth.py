@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from pitchside.operators import live_pages, pages
 from pitchside.operators.history import with_validity
@@ -49,6 +50,18 @@ def test_payload_loses_edge_space_and_one_semicolon(spark):
     assert found == ["{a: 1}", "{a: 1}", "{a: '; '} ;", "", "", "", "{a: 1}"]
 
 
+def test_search_for_scripts_skips_the_payload(spark):
+    assignment = 'require.config.params["args"] = {a: 1};'
+    page = f"<html><script>x</script><script>{assignment}</script>"
+    others = [f"<!-- <script>{assignment}</script> -->", f"<script>{assignment}</SCRIPT >", f"<script>{assignment}", f"{assignment} {page}",
+              f"<!-- {assignment} --> {page}", f"<script a='{assignment}'>1</script>", f"<script>{assignment} '</b>'</script>", "", None]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate([page, *others])], "i int, s string")
+    whole = live_pages.payload_of(live_pages.marker_script(rows.s))
+    short = live_pages.assigned_payload(live_pages.assigned_text(rows.s))
+    found = rows.orderBy("i").select(whole.alias("whole"), F.trim(short).alias("short")).collect()
+    assert found[0].short == "{a: 1}" and [row.short for row in found] == [row.whole for row in found]
+
+
 def test_small_runs_are_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(60).selectExpr("id", "'run-' || id AS run_id")
     tables.write_run_partition(rows, str(tmp_path), "small")
