@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.columns import as_texts, list_array, share
+from pitchside.session import handle_long_texts
 
 #: How byte-level vocabularies split text before merging.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -189,6 +190,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
 
     The file is read here and sent to the workers once; its size doesn't depend on the data.
     """
+    handle_long_texts(docs.sparkSession)
     shared = share(docs.sparkSession, ByteBpe.from_file(tokenizer_file))
 
     @F.arrow_udf("array<int>")
@@ -203,6 +205,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
 
 def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the text that each array of token ids stands for; a column named ``text`` is replaced."""
+    handle_long_texts(docs.sparkSession)
     shared = share(docs.sparkSession, ByteBpe.from_file(tokenizer_file))
 
     @F.arrow_udf("string")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.columns import as_bytes, fresh_name
 from pitchside.llm.components import components
-from pitchside.session import materialize
+from pitchside.session import handle_long_texts, materialize
 
 SEED = 42
 #: Shingles whose bits are counted at a time, which bounds memory for very long texts.
@@ -68,6 +68,7 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 def add_fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add each text's SimHash as a 64-bit integer (signed, as Spark has it); null counts as empty."""
 
+    handle_long_texts(docs.sparkSession)
     @F.arrow_udf("long")
     def to_fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.columns import as_texts, fresh_name, share
-from pitchside.session import materialize
+from pitchside.session import handle_long_texts, materialize
 
 #: Most labelled documents that ``fit`` learns from: those with the smallest hash of their id.
 MAX_LABELLED = 10_000
@@ -207,6 +207,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
 
 def add_score(docs: DataFrame, model: Model, text: str = "text", score: str = "toxicity") -> DataFrame:
     """Add each whole text's toxicity from 0 to 1; a column named ``score`` is replaced."""
+    handle_long_texts(docs.sparkSession)
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")

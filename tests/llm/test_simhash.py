@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pitchside.llm import simhash
 from pitchside.llm.components import components
@@ -81,3 +84,15 @@ def test_components_of_chains_and_stars(spark):
 
 def test_no_rows(no_docs):
     assert simhash.near_copies(no_docs).count() == 0
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    texts = spark.range(3_000, numPartitions=1).select(F.repeat(F.lit("word "), 2_000).alias("text"))  # 30 MB
+
+    @F.arrow_udf("long")
+    def batch_size(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([batch.nbytes] * len(batch))
+
+    sizes = simhash.add_fingerprints(texts).select(batch_size("text").alias("size"))
+    assert sizes.agg(F.max("size")).first()[0] < 8_000_000
