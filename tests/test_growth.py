@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from pitchside.functions.columns import LIVE
 from pitchside.operators import live_pages, pages
 from pitchside.operators.history import with_validity
 from pitchside.plans import reports
@@ -84,3 +86,14 @@ def test_documents_are_parsed_by_small_tasks(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert len(stored.inputFiles()) >= 12  # 51 MB, of which half are left when compressed
+
+
+def test_only_pages_that_become_documents_are_parsed(spark):
+    page = '<script>require.config.params["args"] = {matchId: 1};</script>'
+    seen = [(1, 1, "a"), (1, 2, "b"), (2, 1, "b")]  # visit, order, page
+    bodies = spark.createDataFrame([(visit, url, page) for visit, _, url in seen], "capture_id long, request_id string, body string")
+    r = Replay(replace(Inputs.load(spark, table_dir("odd")), response_bodies=bodies))
+    r.targets = spark.createDataFrame([(visit, n, "Network.responseReceived", url, url, LIVE) for visit, n, url in seen],
+                                      "capture_id long, seq long, method string, request_id string, url string, kind string")
+    r.visited_matches = spark.createDataFrame([(1,)], "capture_id long")
+    assert [(row.capture_id, row.url) for row in r.visited_documents.collect()] == [(1, "b")]
