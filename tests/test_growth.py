@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import LIVE
+from pitchside.functions.columns import FEED, LIVE
 from pitchside.operators import live_pages, pages
 from pitchside.operators.history import with_validity
 from pitchside.plans import reports
@@ -97,3 +97,11 @@ def test_only_pages_that_become_documents_are_parsed(spark):
                                       "capture_id long, seq long, method string, request_id string, url string, kind string")
     r.visited_matches = spark.createDataFrame([(1,)], "capture_id long")
     assert [(row.capture_id, row.url) for row in r.visited_documents.collect()] == [(1, "b")]
+
+
+def test_fixtures_are_taken_out_by_several_tasks(spark):
+    r = Replay(Inputs.load(spark, table_dir("odd")))
+    feeds = spark.range(15_000).selectExpr("id AS capture_id", "'u' AS url")
+    r.month_feeds = feeds.selectExpr("*", "'202401' AS date", "sha1(string(capture_id)) AS season_id").repartition("capture_id")
+    r.parsed_pages = feeds.selectExpr("*", f"'{FEED}' AS kind", "array('{\"id\": 1}') AS matches")
+    assert len(r.fixtures.inputFiles()) > 4
